@@ -43,7 +43,8 @@ def day_index(ts: Column | str) -> Column:
 def day_name(ts: Column | str) -> Column:
     """English day name, Monday to Sunday."""
     names = F.array(*[F.lit(n) for n in DAY_NAMES])
-    return F.element_at(names, F.weekday(_col(ts)) + 1)
+    ts = _col(ts)
+    return F.when(ts.isNotNull(), F.element_at(names, F.weekday(ts) + 1))
 
 
 def is_weekend(ts: Column | str) -> Column:

@@ -57,7 +57,8 @@ def demand_feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     weather = (
         latest_weather(load_weather(spark, base_dir))
         .groupBy(F.col("observed_at").alias("hour_start"))
-        .agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in WEATHER_FEATURES])
+        # rounded so that station averages summed in another order still tie exactly
+        .agg(*[F.round(F.avg(F.col(c).cast("double")), 9).alias(c) for c in WEATHER_FEATURES])
     )
     h = F.col("hour_start")
     table = hourly.join(weather, "hour_start", "left").select(
