@@ -150,7 +150,7 @@ def zone_density(
     measures: Sequence[str] = PAIR_MEASURES,
     points: int = 200,
     cut: float = 3.0,
-    reach: float = 12.0,
+    reach: float = 9.0,
 ) -> DataFrame:
     """Gaussian kernel density of each measure per group, scaled by group share.
 
@@ -163,7 +163,7 @@ def zone_density(
     The work is first reduced to distinct (group, measure, value) with a
     weight, so a hot group costs its distinct values, not its rows.  Each
     value then adds to the grid points within ``reach`` bandwidths of it;
-    beyond that a kernel term is below 1e-31 of its peak.
+    beyond that a kernel term is below 3e-18 of its peak.
     """
     keyed = df.where(F.col(by).isNotNull())
     long = keyed.select(
