@@ -80,10 +80,10 @@ def spearman(df: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
     ranked = average_ranks(average_ranks(long, "x", ["feature"], "rx"), "y", ["feature"], "ry")
     stats = ranked.groupBy("feature").agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("rx", "ry").alias("rho"),
+        F.covar_pop("rx", "ry").alias("cov"),
         F.stddev_pop("rx").alias("sx"),
         F.stddev_pop("ry").alias("sy"),
-    )
+    ).withColumn("rho", F.try_divide(F.col("cov"), F.col("sx") * F.col("sy")))
     names = df.sparkSession.createDataFrame([(f, i) for i, f in enumerate(features)], "feature string, _order int")
     return names.join(stats, "feature", "left").select(
         "feature",
