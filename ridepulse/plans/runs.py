@@ -57,8 +57,10 @@ def ingest_trip_files(spark: SparkSession, files: dict[str, str], table: str) ->
     columns = known + [c for c in combined.columns if c not in known]
     for name, df in frames.items():
         write_table(_ingest_frame(df, name, columns, types), table, ["month_start", "source_file"])
-    like = _ingest_frame(combined, "", columns, types)
-    return read_table(spark, table, like)
+    stored = spark.read.option("mergeSchema", True).parquet(table)
+    known = [c for c in TRIP_COLUMNS if c in stored.columns]
+    extra = [c for c in stored.columns if c not in known and c not in ("source_file", "month_start")]
+    return stored.select(*known, *extra, "source_file", "month_start")
 
 
 def trip_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

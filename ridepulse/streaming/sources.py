@@ -11,17 +11,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ridepulse.sources.trips import TRIP_FILES, conform_trip_file
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int | None = None,
+                schema: StructType | None = None) -> DataFrame:
     """Parquet files in ``folder`` whose names match ``pattern``, as a stream.
 
-    The schema is taken from the files already present, so a stream never
-    infers types from a single micro-batch.
+    Without ``schema`` the layout is taken from the files already present,
+    so a stream never infers types from a single micro-batch.
     """
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    if schema is None:
+        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -33,12 +36,18 @@ def trip_stream(
     folder: str,
     patterns: Mapping[str, str] | None = None,
     source_column: str | None = "source_file",
+    schemas: Mapping[str, StructType] | None = None,
 ) -> DataFrame:
-    """All trip files of the landing folder as one stream, columns matched by name."""
+    """All trip files of the landing folder as one stream, columns matched by name.
+
+    ``patterns`` maps a file name to the pattern of its files; ``schemas``
+    may give a file's layout before any of its files has landed.
+    """
     patterns = patterns or {name: f"{name}.parquet" for name in TRIP_FILES}
+    schemas = schemas or {}
     combined = None
     for name, pattern in patterns.items():
-        s = conform_trip_file(file_stream(spark, folder, pattern), name)
+        s = conform_trip_file(file_stream(spark, folder, pattern, schema=schemas.get(name)), name)
         if source_column:
             s = s.withColumn(source_column, F.lit(name))
         combined = s if combined is None else combined.unionByName(s, allowMissingColumns=True)
