@@ -138,7 +138,7 @@ def demand_profile_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every demand profile written as its own table (one folder per profile)."""
     folder = run_folder(spark, "demand_profile_run") + "/profiles"
     profiles = demand_profiles(load_trips(spark, base_dir), load_zones(spark, base_dir))
-    write_table(profiles.repartition(1, "profile"), folder, ["profile"])
+    write_table(profiles.repartition("profile"), folder, ["profile"])
     return read_table(spark, folder, profiles)
 
 
