@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import datetime as dt
+
 from ridepulse.operators import demand as D
-from ridepulse.plans.common import PERIOD_END, PERIOD_START, load_enriched, load_trips
+from ridepulse.operators import flows
+from ridepulse.plans.common import PERIOD_END, PERIOD_START, load_enriched, load_trips, load_zones
 
 
 def daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,3 +124,27 @@ def top_zones(spark: SparkSession, base_dir: str) -> DataFrame:
 def borough_hourly_day_type_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips per borough, day type and hour."""
     return D.borough_hourly_day_type_demand(load_enriched(spark, base_dir))
+
+
+def od_borough_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trips per pickup borough and drop-off borough."""
+    return flows.borough_flows(load_trips(spark, base_dir), load_zones(spark, base_dir))
+
+
+def hourly_speed_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and median speed of cleaned trips per day type and hour."""
+    return flows.speed_profile(load_trips(spark, base_dir))
+
+
+def driver_pay_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Driver pay as a share of base fares per licensee and month."""
+    return flows.driver_pay_share(load_trips(spark, base_dir))
+
+
+def zone_share_shift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each pickup zone's share of January and February trips and its change."""
+    return flows.zone_share_shift(
+        load_trips(spark, base_dir),
+        (PERIOD_START, dt.datetime(2024, 2, 1)),
+        (dt.datetime(2024, 2, 1), PERIOD_END),
+    )

@@ -5,6 +5,9 @@ Each statement runs in DuckDB over views named after the tables
 the same name computes.
 """
 
+# NaN is tested through its text form: DuckDB may drop an isnan() filter when the
+# Parquet statistics, which leave NaN out, say a column holds no NaN.
+
 # Both monthly files combined by column name, repeats kept.
 TRIPS_CTE = """trips AS (
     SELECT * FROM trips_jan UNION ALL BY NAME SELECT * FROM trips_feb
@@ -82,7 +85,7 @@ FROM trips WHERE trip_time IS NOT NULL GROUP BY 1"""
 
 DISTANCE_FREQUENCY_SQL = f"""WITH {TRIPS_CTE}
 SELECT trip_miles + 0.0 AS trip_miles, COUNT(*)::BIGINT AS trips
-FROM trips WHERE trip_miles IS NOT NULL AND NOT isnan(trip_miles) GROUP BY 1"""
+FROM trips WHERE trip_miles IS NOT NULL AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan') GROUP BY 1"""
 
 HOUR_OF_WEEK_DEMAND_SQL = f"""WITH {TRIPS_CTE},
 cells AS (SELECT d AS day_index, h AS hour FROM range(7) r1(d), range(24) r2(h)),
@@ -194,7 +197,7 @@ FROM neighbours WHERE trips > prev AND trips >= next"""
 
 SHORT_TRIP_SHARE_SQL = f"""WITH {TRIPS_CTE},
 flags AS (
-    SELECT COALESCE(trip_miles < 15 AND NOT isnan(trip_miles), FALSE) AS d,
+    SELECT COALESCE(trip_miles < 15 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan'), FALSE) AS d,
            COALESCE(trip_time < 1800, FALSE) AS t
     FROM trips
 )
@@ -223,3 +226,55 @@ BOROUGH_HOURLY_DAY_TYPE_DEMAND_SQL = f"""WITH {TRIPS_CTE}, {ZONES_CTE}
 SELECT Borough, CASE WHEN isodow(request_datetime) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_type,
        CAST(hour(request_datetime) AS INTEGER) AS hour, COUNT(*)::BIGINT AS trips
 FROM joined WHERE Borough IS NOT NULL AND request_datetime IS NOT NULL GROUP BY 1, 2, 3"""
+
+OD_BOROUGH_FLOWS_SQL = f"""WITH {TRIPS_CTE}, {ZONES_CTE}
+SELECT p.Borough AS pickup_borough, d.Borough AS dropoff_borough, COUNT(*)::BIGINT AS trips
+FROM trips t
+JOIN zones p ON t.PULocationID IS NOT DISTINCT FROM p.LocationID
+JOIN zones d ON t.DOLocationID IS NOT DISTINCT FROM d.LocationID
+WHERE p.Borough IS NOT NULL AND d.Borough IS NOT NULL
+GROUP BY 1, 2"""
+
+HOURLY_SPEED_PROFILE_SQL = f"""WITH {TRIPS_CTE},
+kept AS (
+    SELECT CASE WHEN isodow(request_datetime) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_type,
+           CAST(hour(request_datetime) AS INTEGER) AS hour, trip_miles / (trip_time / 3600.0) AS speed_mph
+    FROM trips
+    WHERE request_datetime IS NOT NULL AND trip_time > 0 AND trip_time < 10860
+      AND trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan')
+      AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan')
+)
+SELECT day_type, hour, COUNT(*)::BIGINT AS trips, AVG(speed_mph) AS mean_mph,
+       quantile_cont(speed_mph, 0.5) AS median_mph
+FROM kept GROUP BY 1, 2"""
+
+DRIVER_PAY_SHARE_SQL = f"""WITH {TRIPS_CTE},
+kept AS (
+    SELECT * FROM trips
+    WHERE request_datetime IS NOT NULL AND base_passenger_fare IS NOT NULL AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan')
+      AND driver_pay IS NOT NULL AND NOT (CAST(driver_pay AS VARCHAR) ILIKE '%nan')
+)
+SELECT CAST(date_trunc('month', request_datetime) AS DATE) AS month_start, hvfhs_license_num,
+       COUNT(*)::BIGINT AS trips, SUM(base_passenger_fare) AS fare_total, SUM(driver_pay) AS driver_pay_total,
+       CASE WHEN SUM(base_passenger_fare) <> 0 THEN SUM(driver_pay) / SUM(base_passenger_fare) END AS pay_share
+FROM kept GROUP BY 1, 2"""
+
+ZONE_SHARE_SHIFT_SQL = f"""WITH {TRIPS_CTE},
+counts AS (
+    SELECT PULocationID,
+           COUNT(*) FILTER (WHERE request_datetime >= TIMESTAMP '2024-01-01 00:00:00'
+                              AND request_datetime < TIMESTAMP '2024-02-01 00:00:00') AS first_trips,
+           COUNT(*) FILTER (WHERE request_datetime >= TIMESTAMP '2024-02-01 00:00:00'
+                              AND request_datetime < TIMESTAMP '2024-03-01 00:00:00') AS second_trips
+    FROM trips
+    WHERE PULocationID IS NOT NULL
+      AND request_datetime >= TIMESTAMP '2024-01-01 00:00:00' AND request_datetime < TIMESTAMP '2024-03-01 00:00:00'
+    GROUP BY 1
+),
+shares AS (
+    SELECT PULocationID, first_trips::BIGINT AS first_trips, second_trips::BIGINT AS second_trips,
+           CASE WHEN SUM(first_trips) OVER () <> 0 THEN first_trips / SUM(first_trips) OVER () END AS first_share,
+           CASE WHEN SUM(second_trips) OVER () <> 0 THEN second_trips / SUM(second_trips) OVER () END AS second_share
+    FROM counts
+)
+SELECT *, second_share - first_share AS share_change FROM shares"""

@@ -6,15 +6,15 @@ from ridepulse.plans.demand_sql import TRIPS_CTE, ZONES_CTE
 _RULES_CTE = f"""{TRIPS_CTE},
 s AS (
     SELECT trip_miles, CAST(floor(trip_time / 60) AS BIGINT) AS trip_duration, base_passenger_fare,
-           COALESCE(trip_miles < 50 AND NOT isnan(trip_miles), FALSE) AS dist,
+           COALESCE(trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan'), FALSE) AS dist,
            COALESCE(trip_time < 10860, FALSE) AS dur,
-           COALESCE(base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT isnan(base_passenger_fare), FALSE) AS fare
+           COALESCE(base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan'), FALSE) AS fare
     FROM trips
 ),
 sizes AS (
     SELECT 'duration' AS series, COUNT(*) AS v FROM s WHERE trip_duration IS NOT NULL GROUP BY trip_duration
     UNION ALL
-    SELECT 'distance', COUNT(*) FROM s WHERE trip_miles IS NOT NULL AND NOT isnan(trip_miles) GROUP BY trip_miles
+    SELECT 'distance', COUNT(*) FROM s WHERE trip_miles IS NOT NULL AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan') GROUP BY trip_miles
 )"""
 
 
@@ -22,7 +22,7 @@ def _histogram(values_sql: str, names: list[str], bins: int, label: str) -> str:
     """Equal-width histogram over (series, v) rows with numpy's bin-edge rule."""
     listed = ", ".join(f"('{n}')" for n in names)
     return f"""vals AS ({values_sql}),
-ok AS (SELECT series, v::DOUBLE AS v FROM vals WHERE v IS NOT NULL AND NOT isnan(v::DOUBLE)),
+ok AS (SELECT series, v::DOUBLE AS v FROM vals WHERE v IS NOT NULL AND NOT (CAST(v::DOUBLE AS VARCHAR) ILIKE '%nan')),
 rng AS (SELECT series, MIN(v) AS vmin, MAX(v) AS vmax FROM ok GROUP BY series),
 named AS (SELECT * FROM (VALUES {listed}) t(series)),
 b AS (
@@ -82,8 +82,8 @@ _CLEANED_CTE = f"""{TRIPS_CTE}, {ZONES_CTE},
 cleaned AS (
     SELECT Zone, trip_miles, CAST(floor(trip_time / 60) AS BIGINT)::DOUBLE AS trip_duration, base_passenger_fare
     FROM joined
-    WHERE trip_miles < 50 AND NOT isnan(trip_miles) AND trip_time < 10860
-      AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT isnan(base_passenger_fare)
+    WHERE trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan') AND trip_time < 10860
+      AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan')
 )"""
 
 

@@ -19,8 +19,8 @@ SELECT * FROM enriched"""
 
 OUTLIER_CLEANING_RUN_SQL = f"""WITH {_ENRICHED}
 SELECT * FROM enriched
-WHERE trip_miles < 50 AND NOT isnan(trip_miles) AND trip_duration <= 180
-  AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT isnan(base_passenger_fare)"""
+WHERE trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan') AND trip_duration <= 180
+  AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan')"""
 
 DEMAND_PROFILE_RUN_SQL = f"""WITH {TRIPS_CTE}, {ZONES_CTE},
 t AS (SELECT * FROM trips WHERE request_datetime IS NOT NULL),

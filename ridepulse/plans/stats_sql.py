@@ -31,8 +31,8 @@ m AS (
     FROM trips
 ),
 s AS (
-    SELECT *, COALESCE(trip_miles < 50 AND NOT isnan(trip_miles), FALSE) AS dist,
-           COALESCE(trip_miles < 50 AND NOT isnan(trip_miles), FALSE) AND COALESCE(trip_duration <= 180, FALSE) AS both_cuts
+    SELECT *, COALESCE(trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan'), FALSE) AS dist,
+           COALESCE(trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan'), FALSE) AND COALESCE(trip_duration <= 180, FALSE) AS both_cuts
     FROM m
 )"""
 
@@ -46,7 +46,7 @@ def _quantile_rows(stage: str | None, measure: str, keep: str, with_rows: bool)
         rows = f"COUNT(*) FILTER (WHERE {keep})::BIGINT AS rows, " if with_rows else ""
         parts.append(
             f"SELECT {label}'{measure}' AS measure, {p} AS p, {rows}"
-            f"quantile_cont({measure}, {p}) FILTER (WHERE {keep} AND NOT isnan({measure}::DOUBLE))::DOUBLE AS value FROM s"
+            f"quantile_cont({measure}, {p}) FILTER (WHERE {keep} AND NOT (CAST({measure}::DOUBLE AS VARCHAR) ILIKE '%nan'))::DOUBLE AS value FROM s"
         )
     return "\nUNION ALL\n".join(parts)
 
@@ -87,8 +87,8 @@ CLEAN_TRIP_PROFILE_BY_BOROUGH_SQL = f"""WITH {TRIPS_CTE}, {ZONES_CTE},
 cleaned AS (
     SELECT Borough, trip_miles, CAST(floor(trip_time / 60) AS BIGINT) AS trip_duration, base_passenger_fare
     FROM joined
-    WHERE trip_miles < 50 AND NOT isnan(trip_miles) AND trip_time < 10860
-      AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT isnan(base_passenger_fare)
+    WHERE trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan') AND trip_time < 10860
+      AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan')
       AND Borough IS NOT NULL
 )
 SELECT Borough, COUNT(*)::BIGINT AS trips, AVG(trip_miles) AS mean_miles, AVG(trip_duration) AS mean_duration,
@@ -112,7 +112,7 @@ _TYPE_NAMES = """CASE typeof({c}) WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP'
 
 
 def _profile_row(c: str) -> str:
-    missing = f"{c} IS NULL OR (typeof({c}) = 'DOUBLE' AND isnan(TRY_CAST({c} AS DOUBLE)))"
+    missing = f"{c} IS NULL OR (typeof({c}) = 'DOUBLE' AND (CAST(TRY_CAST({c} AS DOUBLE) AS VARCHAR) ILIKE '%nan'))"
     return (
         f"SELECT '{c}' AS column_name, ANY_VALUE({_TYPE_NAMES.format(c=c)}) AS data_type, "
         f"(COUNT(*) FILTER (WHERE {missing}))::BIGINT AS null_count FROM p"

@@ -31,6 +31,10 @@ CASES = [
     ("out_of_period", demand_sql.OUT_OF_PERIOD_SQL),
     ("top_zones", demand_sql.TOP_ZONES_SQL),
     ("borough_hourly_day_type_demand", demand_sql.BOROUGH_HOURLY_DAY_TYPE_DEMAND_SQL),
+    ("od_borough_flows", demand_sql.OD_BOROUGH_FLOWS_SQL),
+    ("hourly_speed_profile", demand_sql.HOURLY_SPEED_PROFILE_SQL),
+    ("driver_pay_share", demand_sql.DRIVER_PAY_SHARE_SQL),
+    ("zone_share_shift", demand_sql.ZONE_SHARE_SHIFT_SQL),
 ]
 
 
