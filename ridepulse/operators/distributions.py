@@ -165,14 +165,22 @@ def zone_density(
     value then adds to the grid points within ``reach`` bandwidths of it;
     beyond that a kernel term is below 3e-18 of its peak.
     """
+    from ridepulse.sources.locations import shared_folder
+
+    rows_tag = "__rows__"
     keyed = df.where(F.col(by).isNotNull())
-    long = keyed.select(
-        by,
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("measure"), missing_as_null(F.col(m)).alias("v")) for m in measures])
-        ).alias("e"),
-    ).select(by, "e.measure", "e.v").where(F.col("v").isNotNull())
-    weights = long.groupBy(by, "measure", "v").agg(F.count(F.lit(1)).alias("w"))
+    entries = [F.struct(F.lit(rows_tag).alias("measure"), F.lit(0.0).alias("v"))]
+    entries += [F.struct(F.lit(m).alias("measure"), missing_as_null(F.col(m)).alias("v")) for m in measures]
+    long = keyed.select(by, F.explode(F.array(*entries)).alias("e")).select(by, "e.measure", "e.v").where(
+        F.col("v").isNotNull()
+    )
+    # one pass over the trips: weighted distinct values per group and measure, plus
+    # the row count N under a tag; checkpointed to the shared folder because every
+    # later step reads it, so the trips are never scanned again
+    shared_folder(df.sparkSession)
+    reduced = long.groupBy(by, "measure", "v").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
+    total = float(reduced.where(F.col("measure") == rows_tag).agg(F.sum("w")).first()[0] or 0)
+    weights = reduced.where(F.col("measure") != rows_tag)
     stats = (
         weights.groupBy(by, "measure")
         .agg(
@@ -191,7 +199,6 @@ def zone_density(
         .groupBy(by, "measure")
         .agg(F.sum(F.col("w") * (F.col("v") - F.col("mu")) ** 2).alias("ss"))
     )
-    total = float(keyed.count())
     params = (
         stats.join(var, [by, "measure"])
         .withColumn("s", F.when(F.col("n") > 1, F.sqrt(F.col("ss") / (F.col("n") - 1))))
