@@ -39,8 +39,10 @@ def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def speed_profile(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Speed in miles per hour of cleaned trips with a positive duration, per day type and hour.
 
-    Returns trips, mean and exact median speed; speeds are bounded by the
-    cleaning limits, so the exact median's state stays small.
+    Returns trips, mean speed and the median speed from a bounded-memory
+    sketch (rank error at most 1/10,000 of the group's trips): speeds are
+    ratios with as many distinct values as trips, so an exact median would
+    gather a whole group's speeds in one task.
     """
     t = F.col("request_datetime")
     kept = trips.where(rules.all_ok() & (F.col("trip_time") > 0) & t.isNotNull())
@@ -55,7 +57,7 @@ def speed_profile(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
         .agg(
             F.count(F.lit(1)).alias("trips"),
             F.avg("speed_mph").alias("mean_mph"),
-            F.percentile("speed_mph", 0.5).alias("median_mph"),
+            F.percentile_approx("speed_mph", 0.5, 10_000).alias("median_mph"),
         )
     )
 

@@ -65,26 +65,42 @@ def exact_quantiles(
     are skipped; a series without values gives null quantiles.  With
     ``rows_name`` each output row also carries the number of rows the
     series' condition keeps.
+
+    The scan first counts rows per (series, value) with an ordinary
+    distributed aggregate, then takes weighted percentiles over those
+    counts.  The final merge for a series therefore sees each distinct
+    value once, instead of one partial map per input task.
     """
-    aggs = []
-    for i, (value, keep) in enumerate(series.values()):
-        v = missing_as_null(value)
-        if keep is not None:
-            v = F.when(keep, v)
-        aggs.append(F.percentile(v, [float(p) for p in probs]).alias(f"_q{i}"))
-        if rows_name:
-            aggs.append((F.count_if(keep) if keep is not None else F.count(F.lit(1))).alias(f"_n{i}"))
-    agg = df.agg(*aggs)
+    labels = list(series.keys())
     entries = []
-    for i, label in enumerate(series.keys()):
-        for j, p in enumerate(probs):
-            fields = [F.lit(x).alias(n) for x, n in zip(label, label_names)]
-            fields.append(F.lit(float(p)).alias("p"))
-            if rows_name:
-                fields.append(F.col(f"_n{i}").cast("bigint").alias(rows_name))
-            fields.append(F.col(f"_q{i}")[j].cast("double").alias("value"))
-            entries.append(F.struct(*fields))
-    return agg.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    for i, (value, keep) in enumerate(series.values()):
+        entries.append(
+            F.struct(
+                F.lit(i).alias("s"),
+                (keep if keep is not None else F.lit(True)).alias("keep"),
+                missing_as_null(value).alias("v"),
+            )
+        )
+    long = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e.keep")).select("e.s", "e.v")
+    counts = long.groupBy("s", "v").agg(F.count(F.lit(1)).alias("c"))
+    per_series = counts.groupBy("s").agg(
+        F.sum("c").alias("rows"),
+        F.percentile(F.col("v"), [float(p) for p in probs], F.col("c")).alias("q"),
+    )
+    spark = df.sparkSession
+    label_rows = spark.createDataFrame(
+        [(i, *label) for i, label in enumerate(labels)],
+        ", ".join(["s int"] + [f"{n} string" for n in label_names]),
+    )
+    # one row per series and probability: the labels are generated, not joined
+    prob_entries = [F.struct(F.lit(j).alias("j"), F.lit(float(p)).alias("p")) for j, p in enumerate(probs)]
+    grid = label_rows.select("s", *label_names, F.explode(F.array(*prob_entries)).alias("jp"))
+    joined = grid.join(per_series, "s", "left")
+    cols = [F.col(n) for n in label_names] + [F.col("jp.p").alias("p")]
+    if rows_name:
+        cols.append(F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias(rows_name))
+    cols.append(F.element_at(F.col("q"), F.col("jp.j") + 1).cast("double").alias("value"))
+    return joined.select(*cols)
 
 
 def approx_quantiles(

@@ -235,19 +235,6 @@ JOIN zones d ON t.DOLocationID IS NOT DISTINCT FROM d.LocationID
 WHERE p.Borough IS NOT NULL AND d.Borough IS NOT NULL
 GROUP BY 1, 2"""
 
-HOURLY_SPEED_PROFILE_SQL = f"""WITH {TRIPS_CTE},
-kept AS (
-    SELECT CASE WHEN isodow(request_datetime) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_type,
-           CAST(hour(request_datetime) AS INTEGER) AS hour, trip_miles / (trip_time / 3600.0) AS speed_mph
-    FROM trips
-    WHERE request_datetime IS NOT NULL AND trip_time > 0 AND trip_time < 10860
-      AND trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan')
-      AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan')
-)
-SELECT day_type, hour, COUNT(*)::BIGINT AS trips, AVG(speed_mph) AS mean_mph,
-       quantile_cont(speed_mph, 0.5) AS median_mph
-FROM kept GROUP BY 1, 2"""
-
 DRIVER_PAY_SHARE_SQL = f"""WITH {TRIPS_CTE},
 kept AS (
     SELECT * FROM trips

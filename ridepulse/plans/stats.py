@@ -99,13 +99,26 @@ def trip_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 
 def clean_trip_profile_by_borough(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Typical distance, duration and fare of cleaned trips per pickup borough."""
+    """Typical distance, duration and fare of cleaned trips per pickup borough.
+
+    Trips are first reduced to one row per borough and fare with a
+    distributed aggregate; the means, the exact median fare (weighted by
+    those counts) and the fare per mile then come from that reduced table,
+    so even a borough holding most trips is summarised from its distinct
+    fares rather than from every trip.
+    """
     cleaned = clean(load_enriched(spark, base_dir), rules).where(F.col("Borough").isNotNull())
-    return cleaned.groupBy("Borough").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("trip_miles").alias("mean_miles"),
-        F.avg("trip_duration").alias("mean_duration"),
-        F.avg("base_passenger_fare").alias("mean_fare"),
-        F.percentile("base_passenger_fare", 0.5).alias("median_fare"),
-        F.try_divide(F.sum("base_passenger_fare"), F.sum("trip_miles")).alias("fare_per_mile"),
+    reduced = cleaned.groupBy("Borough", "base_passenger_fare").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum("trip_miles").alias("miles"),
+        F.sum("trip_duration").alias("minutes"),
+    )
+    fare = F.col("base_passenger_fare")
+    return reduced.groupBy("Borough").agg(
+        F.sum("c").alias("trips"),
+        (F.sum("miles") / F.sum("c")).alias("mean_miles"),
+        (F.sum("minutes") / F.sum("c")).alias("mean_duration"),
+        (F.sum(fare * F.col("c")) / F.sum("c")).alias("mean_fare"),
+        F.percentile(fare, 0.5, F.col("c")).alias("median_fare"),
+        F.try_divide(F.sum(fare * F.col("c")), F.sum("miles")).alias("fare_per_mile"),
     )

@@ -32,7 +32,6 @@ CASES = [
     ("top_zones", demand_sql.TOP_ZONES_SQL),
     ("borough_hourly_day_type_demand", demand_sql.BOROUGH_HOURLY_DAY_TYPE_DEMAND_SQL),
     ("od_borough_flows", demand_sql.OD_BOROUGH_FLOWS_SQL),
-    ("hourly_speed_profile", demand_sql.HOURLY_SPEED_PROFILE_SQL),
     ("driver_pay_share", demand_sql.DRIVER_PAY_SHARE_SQL),
     ("zone_share_shift", demand_sql.ZONE_SHARE_SHIFT_SQL),
 ]
@@ -50,3 +49,29 @@ def test_weekend_plus_weekday_is_hourly(spark, odd):
     we = {r.hour: r.trips for r in demand.weekend_hourly_demand(spark, odd).collect()}
     wd = {r.hour: r.trips for r in demand.weekday_hourly_demand(spark, odd).collect()}
     assert hourly == {h: we.get(h, 0) + wd.get(h, 0) for h in hourly}
+
+
+def test_speed_profile_against_pandas(spark, sf001):
+    import math
+
+    import numpy as np
+    import pandas as pd
+
+    t = pd.concat([pd.read_parquet(f"{sf001}/trips_jan.parquet"), pd.read_parquet(f"{sf001}/trips_feb.parquet")])
+    keep = (
+        t.request_datetime.notna() & (t.trip_time > 0) & (t.trip_time < 10860) & (t.trip_miles < 50)
+        & (t.base_passenger_fare > 0) & (t.base_passenger_fare < 150)
+    )
+    k = t[keep].copy()
+    k["speed"] = k.trip_miles / (k.trip_time / 3600.0)
+    k["day_type"] = np.where(k.request_datetime.dt.dayofweek >= 5, "weekend", "weekday")
+    k["hour"] = k.request_datetime.dt.hour
+    groups = {key: g.speed.to_numpy() for key, g in k.groupby(["day_type", "hour"])}
+    rows = demand.hourly_speed_profile(spark, sf001).collect()
+    assert {(r.day_type, r.hour) for r in rows} == set(groups)
+    for r in rows:
+        v = np.sort(groups[(r.day_type, r.hour)])
+        assert r.trips == len(v) and abs(r.mean_mph - v.mean()) < 1e-9 * max(1.0, v.mean())
+        lo, hi = np.searchsorted(v, r.median_mph, "left") + 1, np.searchsorted(v, r.median_mph, "right")
+        target = math.ceil(0.5 * len(v))
+        assert lo - 1 <= target <= hi + 1
