@@ -136,7 +136,8 @@ def autocorrelation(series: DataFrame, order: str, value: str, max_lag: int = 14
                     for j in range(1, k):
                         phi[k, j] = phi[k - 1, j] - phi[k, k] * phi[k - 1, k - j]
                 out[k - 1] = phi[k, k]
-        bound = 1.96 / math.sqrt(n) if n else np.nan
+        # a constant series has no autocorrelation at all: every column is null
+        bound = 1.96 / math.sqrt(n) if n and not np.isnan(r).any() else np.nan
         return pd.DataFrame(
             {"lag": pdf["lag"].astype("int32"), "acf": pdf["acf"], "pacf": out, "bound": np.full(len(r), bound)}
         )
