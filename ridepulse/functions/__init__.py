@@ -11,6 +11,7 @@ from ridepulse.functions.calendar import (
     month_number,
     month_start,
     ntz,
+    parse_timestamp,
 )
 from ridepulse.functions.values import duration_minutes, is_missing, missing_as_null, short_type_name
 from ridepulse.functions.binning import equal_width_bin
@@ -30,5 +31,6 @@ __all__ = [
     "month_number",
     "month_start",
     "ntz",
+    "parse_timestamp",
     "short_type_name",
 ]

@@ -30,6 +30,15 @@ def ntz(value: str | _dt.datetime | _dt.date) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def parse_timestamp(c: Column | str) -> Column:
+    """Text or timestamp as a wall-clock ``timestamp_ntz``.
+
+    Text is parsed in the ISO forms Spark accepts; under ANSI mode a value
+    that is not a time fails the query instead of turning into null.
+    """
+    return F.to_timestamp_ntz(_col(c))
+
+
 def hour_of_day(ts: Column | str) -> Column:
     """Hour 0-23 of the wall-clock time."""
     return F.hour(_col(ts))

@@ -46,6 +46,22 @@ def _ts(ts: str) -> Column:
     return F.col(ts)
 
 
+def filter_day_type(df: DataFrame, weekend: bool, ts: str = TS) -> DataFrame:
+    """Weekend rows (Saturday, Sunday) or weekday rows; a missing time counts as a weekday."""
+    return df.where(is_weekend(_ts(ts)) == F.lit(weekend))
+
+
+def filter_month(df: DataFrame, months: int | tuple[int, ...], ts: str = TS) -> DataFrame:
+    """Rows whose request falls in the given month number(s), any year."""
+    months = (months,) if isinstance(months, int) else tuple(months)
+    return df.where(month_number(_ts(ts)).isin(*months))
+
+
+def sorted_by_key(counts: DataFrame, *keys: str) -> DataFrame:
+    """Counts in ascending key order (a range-partitioned sort, for display)."""
+    return counts.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def daily_demand(trips: DataFrame, ts: str = TS) -> DataFrame:
     """Trips per calendar date that occurs."""
     return count_by(trips, {"date": calendar_date(_ts(ts))})
@@ -74,7 +90,7 @@ def monthly_demand(trips: DataFrame, ts: str = TS) -> DataFrame:
 
 def day_type_hourly_demand(trips: DataFrame, weekend: bool, ts: str = TS) -> DataFrame:
     """Trips per hour over weekend (or weekday) dates only, as totals."""
-    return count_by(trips.where(is_weekend(_ts(ts)) == F.lit(weekend)), {"hour": hour_of_day(_ts(ts))})
+    return count_by(filter_day_type(trips, weekend, ts), {"hour": hour_of_day(_ts(ts))})
 
 
 def weekend_hourly_demand(trips: DataFrame, ts: str = TS) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridepulse.functions.calendar import parse_timestamp
+
 # The two monthly files of the study period, in month order.
 TRIP_FILES = ("trips_jan", "trips_feb")
 
@@ -30,7 +32,7 @@ REQUIRED_TRIP_COLUMNS: dict[str, T.DataType] = {
 _WIDENS_TO: dict[type, tuple[type, ...]] = {
     T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType),
     T.DoubleType: (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.ByteType),
-    T.TimestampNTZType: (T.TimestampNTZType,),
+    T.TimestampNTZType: (T.TimestampNTZType, T.StringType),
 }
 
 
@@ -61,12 +63,15 @@ def check_trip_schema(schema: T.StructType, file_name: str = "trip file") -> Non
 def conform_trip_file(df: DataFrame, file_name: str = "trip file") -> DataFrame:
     """Check a trip file and cast its required columns to their common types.
 
+    A request time delivered as text is parsed (bad text fails the job).
     Other columns pass through unchanged and in place.
     """
     check_trip_schema(df.schema, file_name)
     return df.select(
         *[
-            F.col(f.name).cast(REQUIRED_TRIP_COLUMNS[f.name]).alias(f.name)
+            parse_timestamp(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) and isinstance(REQUIRED_TRIP_COLUMNS.get(f.name), T.TimestampNTZType)
+            else F.col(f.name).cast(REQUIRED_TRIP_COLUMNS[f.name]).alias(f.name)
             if f.name in REQUIRED_TRIP_COLUMNS and f.dataType != REQUIRED_TRIP_COLUMNS[f.name]
             else F.col(f.name)
             for f in df.schema.fields

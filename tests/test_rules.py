@@ -193,3 +193,22 @@ def test_rules_are_parameters(trips):
     loose = CleaningRules(max_miles=60.0, max_minutes=200, min_fare=-1.0, max_fare=200.0)
     assert sorted(r.trip_id for r in clean(trips, loose).collect()) == [1, 2, 3, 4, 5, 6, 8]
     assert DEFAULT_RULES.max_miles == 50.0
+
+
+def test_text_request_time_is_parsed_and_bad_text_fails(spark):
+    good = spark.createDataFrame(
+        [("2024-01-06 00:00:00", 1, 1.0, 60, 5.0)],
+        "request_datetime string, PULocationID bigint, trip_miles double, trip_time bigint, base_passenger_fare double",
+    )
+    row = conform_trip_file(good).first()
+    assert row.request_datetime == dt.datetime(2024, 1, 6)
+    bad = spark.createDataFrame([("x", 1, 1.0, 60, 5.0)], good.schema)
+    with pytest.raises(Exception):
+        conform_trip_file(bad).collect()
+
+
+def test_day_type_and_month_filters(trips):
+    assert sorted(r.trip_id for r in D.filter_day_type(trips, True).collect()) == [2, 3, 6]
+    assert sorted(r.trip_id for r in D.filter_month(trips, 2).collect()) == [5]
+    keys = [r.month_start for r in D.sorted_by_key(D.monthly_demand(trips), "month_start").collect()]
+    assert keys == sorted(keys)
