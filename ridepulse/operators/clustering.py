@@ -88,7 +88,7 @@ def kmeans_fixed_point(vectors: DataFrame, k: int = 4, key: str = "PULocationID"
     k = min(k, n)
     if k == 0:
         return vectors.select(key, F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance")).limit(0)
-    ml = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50, tol=0.0)
+    ml = KMeans(k=k, seed=seed, featuresCol="features", maxIter=10)
     model = ml.fit(vectors.select(array_to_vector("shape").alias("features")))
     centroids = [list(map(float, c)) for c in model.clusterCenters()]
     previous = None
