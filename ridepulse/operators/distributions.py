@@ -2,8 +2,9 @@
 
 Nothing is drawn: each chart becomes the table of numbers behind it.  Bin
 edges follow numpy (see :mod:`ridepulse.functions.binning`).  Ranges come
-from one aggregate per series; values are then binned and counted with a
-grouped aggregate, and every bin is emitted, empty ones included.
+from one aggregate row; values are then binned with literal edges and
+counted with a grouped aggregate, and every bin is emitted, empty ones
+included.
 """
 
 from __future__ import annotations
@@ -18,19 +19,31 @@ from ridepulse.functions import equal_width_bin, missing_as_null
 from ridepulse.functions.binning import bin_edges
 
 
-def _series_values(df: DataFrame, series: Mapping[str, tuple[Column, Column | None]]) -> DataFrame:
-    """Long (series, value) rows: one per row and series whose condition holds."""
-    entries = []
-    for name, (value, keep) in series.items():
-        v = missing_as_null(value)
-        if keep is not None:
-            v = F.when(keep, v)
-        entries.append(F.struct(F.lit(name).alias("series"), v.alias("value")))
-    return (
-        df.select(F.explode(F.array(*entries)).alias("e"))
-        .select("e.series", "e.value")
-        .where(F.col("value").isNotNull())
-    )
+def _masked(value: Column, keep: Column | None) -> Column:
+    v = missing_as_null(value)
+    return F.when(keep, v) if keep is not None else v
+
+
+def series_ranges(df: DataFrame, series: Mapping[str, tuple[Column, Column | None]]) -> dict[str, tuple[float, float]]:
+    """[lo, hi] of each (filtered) series from one aggregate row.
+
+    A constant series is widened by 0.5 each way and an empty one spans 0
+    to 1.  Only two numbers per series reach the driver.
+    """
+    names = list(series)
+    row = df.agg(
+        *[F.min(_masked(v, k)).alias(f"lo{i}") for i, (v, k) in enumerate(series.values())],
+        *[F.max(_masked(v, k)).alias(f"hi{i}") for i, (v, k) in enumerate(series.values())],
+    ).first()
+    out = {}
+    for i, name in enumerate(names):
+        lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+        if lo is None:
+            lo, hi = 0.0, 1.0
+        elif lo == hi:
+            lo, hi = lo - 0.5, hi + 0.5
+        out[name] = (float(lo), float(hi))
+    return out
 
 
 def histogram(
@@ -45,38 +58,39 @@ def histogram(
     skipped.  The range is [min, max] of the values; a constant series is
     widened to value +- 0.5 and an empty one spans 0 to 1.  Output has
     ``bins`` rows per series: (series, bin, lo, hi, n).
+
+    The first scan is one aggregate row of ranges; the second bins every
+    series of a row with literal edges and counts (series, bin) pairs,
+    aggregated per partition before the shuffle.
     """
     spark = df.sparkSession
-    values = _series_values(df, series)
-    ranges = values.groupBy("series").agg(F.min("value").alias("vmin"), F.max("value").alias("vmax"))
-    names = spark.createDataFrame([(n,) for n in series], "series string")
-    # one row per series name, so the broadcast side is bounded by the number of series
-    bounds = names.join(F.broadcast(ranges), "series", "left").select(
-        "series",
-        F.when(F.col("vmin").isNull(), F.lit(0.0))
-        .when(F.col("vmin") == F.col("vmax"), F.col("vmin") - 0.5)
-        .otherwise(F.col("vmin"))
-        .alias("lo"),
-        F.when(F.col("vmax").isNull(), F.lit(1.0))
-        .when(F.col("vmin") == F.col("vmax"), F.col("vmax") + 0.5)
-        .otherwise(F.col("vmax"))
-        .alias("hi"),
+    ranges = series_ranges(df, series)
+    entries = [
+        F.struct(
+            F.lit(name).alias("series"),
+            equal_width_bin(_masked(v, k), F.lit(ranges[name][0]), F.lit(ranges[name][1]), bins).alias("bin"),
+        )
+        for name, (v, k) in series.items()
+    ]
+    counts = (
+        df.select(F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e.bin").isNotNull())
+        .groupBy(F.col("e.series").alias("series"), F.col("e.bin").alias("bin"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    bounds = F.broadcast(bounds)
-    binned = values.join(bounds, "series").select(
-        "series", equal_width_bin("value", "lo", "hi", bins).alias("bin")
+    grid = spark.createDataFrame(
+        [(name, lo, hi, i) for name, (lo, hi) in ranges.items() for i in range(bins)],
+        "series string, lo double, hi double, bin int",
     )
-    counts = binned.groupBy("series", "bin").agg(F.count(F.lit(1)).alias("n"))
-    grid = bounds.select("series", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     lo_edge, hi_edge = bin_edges("lo", "hi", "bin", bins)
-    out = grid.join(counts, ["series", "bin"], "left").select(
+    # counts hold at most one row per series and bin, so they are broadcast
+    return grid.join(F.broadcast(counts), ["series", "bin"], "left").select(
         F.col("series").alias(series_name),
         F.col("bin").cast("int").alias("bin"),
         lo_edge.alias("lo"),
         hi_edge.alias("hi"),
         F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
     )
-    return out
 
 
 def measure_ranges(df: DataFrame, measures: Sequence[str]) -> dict[str, tuple[float, float]]:

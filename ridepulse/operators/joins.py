@@ -15,8 +15,12 @@ BROADCAST_ROW_LIMIT = 200_000
 
 
 def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so a large table is never
+    counted in full just to learn that it is too large.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def left_join_small(
