@@ -65,15 +65,17 @@ def histogram(
     """
     spark = df.sparkSession
     ranges = series_ranges(df, series)
+    # materialize each masked value once; the bin expression reads it several times
+    masked = df.select(*[_masked(v, k).alias(f"_v{i}") for i, (v, k) in enumerate(series.values())])
     entries = [
         F.struct(
             F.lit(name).alias("series"),
-            equal_width_bin(_masked(v, k), F.lit(ranges[name][0]), F.lit(ranges[name][1]), bins).alias("bin"),
+            equal_width_bin(F.col(f"_v{i}"), F.lit(ranges[name][0]), F.lit(ranges[name][1]), bins).alias("bin"),
         )
-        for name, (v, k) in series.items()
+        for i, name in enumerate(series)
     ]
     counts = (
-        df.select(F.explode(F.array(*entries)).alias("e"))
+        masked.select(F.explode(F.array(*entries)).alias("e"))
         .where(F.col("e.bin").isNotNull())
         .groupBy(F.col("e.series").alias("series"), F.col("e.bin").alias("bin"))
         .agg(F.count(F.lit(1)).alias("n"))
