@@ -28,6 +28,7 @@ from ridepulse.functions import (
     month_start,
     ntz,
 )
+from ridepulse.operators.joins import small_side
 
 TS = "request_datetime"
 
@@ -133,6 +134,36 @@ def ranked_counts(counts: DataFrame, key: str, name: str = "trips", rank: str =
     return counts.withColumn(rank, F.row_number().over(w))
 
 
+def zone_attribute_counts(
+    trips: DataFrame,
+    zones: DataFrame,
+    attribute: str,
+    keys: dict[str, Column] | None = None,
+    key: str = "PULocationID",
+    zone_key: str = "LocationID",
+) -> DataFrame:
+    """Trips per lookup attribute (and extra keys), counted per pickup id before the join.
+
+    Counting per pickup id first shrinks the trips to one row per id and
+    key before they meet the lookup.  A lookup id listed k times still
+    counts its trips k times and null ids still match a null lookup id, so
+    the sums equal those of joining every trip first.  Rows with a null
+    extra key or a null attribute are not counted.
+    """
+    keys = keys or {}
+    keyed = trips.select(F.col(key).alias("_id"), *[c.alias(k) for k, c in keys.items()])
+    for k in keys:
+        keyed = keyed.where(F.col(k).isNotNull())
+    per_id = keyed.groupBy("_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    lookup = small_side(zones.select(F.col(zone_key).alias("_lid"), attribute))
+    joined = per_id.join(lookup, F.col("_id").eqNullSafe(F.col("_lid")))
+    return (
+        joined.where(F.col(attribute).isNotNull())
+        .groupBy(attribute, *keys)
+        .agg(F.sum("_n").cast("bigint").alias("trips"))
+    )
+
+
 def borough_demand(enriched: DataFrame) -> DataFrame:
     """Trips per pickup borough of the zone-joined trips, ranked from busiest."""
     counts = count_by(enriched, {"Borough": F.col("Borough")})
@@ -145,6 +176,19 @@ def top_zones(enriched: DataFrame, k: int = 10) -> DataFrame:
     return ranked_counts(counts, "Zone").where(F.col("rank") <= k).select("rank", "Zone", "trips")
 
 
+def day_type(ts: Column) -> Column:
+    """'weekend' on Saturday and Sunday, else 'weekday' (also for a missing time)."""
+    return F.when(is_weekend(ts), F.lit("weekend")).otherwise(F.lit("weekday"))
+
+
+def borough_hourly_day_type_counts(trips: DataFrame, zones: DataFrame, ts: str = TS) -> DataFrame:
+    """Trips per pickup borough, day type and hour, counted per pickup id before the lookup join."""
+    t = _ts(ts)
+    return zone_attribute_counts(
+        trips.where(t.isNotNull()), zones, "Borough", {"day_type": day_type(t), "hour": hour_of_day(t)}
+    )
+
+
 def borough_hourly_day_type_demand(enriched: DataFrame, ts: str = TS) -> DataFrame:
     """Trips per borough, day type (weekday or weekend) and hour."""
     day_type = F.when(is_weekend(_ts(ts)), F.lit("weekend")).otherwise(F.lit("weekday"))

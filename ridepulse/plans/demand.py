@@ -8,7 +8,7 @@ import datetime as dt
 
 from ridepulse.operators import demand as D
 from ridepulse.operators import flows
-from ridepulse.plans.common import PERIOD_END, PERIOD_START, load_enriched, load_trips, load_zones
+from ridepulse.plans.common import PERIOD_END, PERIOD_START, load_trips, load_zones
 
 
 def daily_demand(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def weekday_hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def borough_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips per pickup borough, ranked from busiest."""
-    return D.borough_demand(load_enriched(spark, base_dir))
+    counts = D.zone_attribute_counts(load_trips(spark, base_dir), load_zones(spark, base_dir), "Borough")
+    return D.ranked_counts(counts, "Borough").select("Borough", "trips", "rank")
 
 
 def month_number_demand(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,12 +119,15 @@ def out_of_period(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_zones(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten busiest pickup zones."""
-    return D.top_zones(load_enriched(spark, base_dir), 10)
+    counts = D.zone_attribute_counts(load_trips(spark, base_dir), load_zones(spark, base_dir), "Zone")
+    return D.ranked_counts(counts, "Zone").where("rank <= 10").select("rank", "Zone", "trips")
 
 
 def borough_hourly_day_type_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trips per borough, day type and hour."""
-    return D.borough_hourly_day_type_demand(load_enriched(spark, base_dir))
+    return D.borough_hourly_day_type_counts(load_trips(spark, base_dir), load_zones(spark, base_dir)).select(
+        "Borough", "day_type", "hour", "trips"
+    )
 
 
 def od_borough_flows(spark: SparkSession, base_dir: str) -> DataFrame:

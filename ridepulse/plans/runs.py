@@ -88,49 +88,44 @@ PROFILE_DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Sa
 def demand_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Every demand count of the analysis as (profile, key, trips) rows.
 
-    The time profiles come from one scan of the trips with grouping sets, so
-    all of them share a single shuffle; only the borough profile joins the
-    zone lookup (with its fan-out).
+    One scan counts trips per calendar date and hour; that table has one
+    row per date and hour however many trips there are, and every time
+    profile is a sum over it.  The borough profile counts per pickup id
+    before joining the lookup (with its fan-out).
     """
     t = F.col("request_datetime")
-    keyed = trips.where(t.isNotNull()).select(
-        t.cast("date").alias("date"),
-        F.hour(t).alias("hour"),
-        F.weekday(t).alias("day_index"),
-        F.substring(month_start(t).cast("string"), 1, 7).alias("month_key"),
-        F.coalesce(F.weekday(t) >= 5, F.lit(False)).alias("weekend"),
-        F.month(t).alias("month"),
+    base = (
+        trips.where(t.isNotNull())
+        .groupBy(t.cast("date").alias("date"), F.hour(t).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    sets = [["date"], ["hour"], ["day_index"], ["month_key"], ["weekend", "hour"], ["month"]]
-    cols = ["date", "hour", "day_index", "month_key", "weekend", "month"]
-    grouped = keyed.groupingSets(sets, *cols).agg(
-        F.grouping_id(*cols).alias("gid"), F.count(F.lit(1)).alias("trips")
+    d, h = F.col("date"), F.col("hour")
+    weekend = F.weekday(d) >= 5
+    keys = {
+        "daily": d.cast("string"),
+        "hourly": h.cast("string"),
+        "day_of_week": F.element_at(F.array(*[F.lit(n) for n in PROFILE_DAY_NAMES]), F.weekday(d) + 1),
+        "monthly": F.substring(F.trunc(d, "month").cast("string"), 1, 7),
+        "weekend_hourly": F.when(weekend, h.cast("string")),
+        "weekday_hourly": F.when(~weekend, h.cast("string")),
+        "month_number": F.month(d).cast("string"),
+    }
+    entries = [F.struct(F.lit(p).alias("profile"), k.alias("key")) for p, k in keys.items()]
+    times = (
+        base.select(F.explode(F.array(*entries)).alias("e"), "n")
+        .where(F.col("e.key").isNotNull())
+        .groupBy(F.col("e.profile").alias("profile"), F.col("e.key").alias("key"))
+        .agg(F.sum("n").cast("bigint").alias("trips"))
     )
-    profile = (
-        F.when(F.col("date").isNotNull() & (F.col("gid") == 31), F.lit("daily"))
-        .when(F.col("gid") == 47, F.lit("hourly"))
-        .when(F.col("gid") == 55, F.lit("day_of_week"))
-        .when(F.col("gid") == 59, F.lit("monthly"))
-        .when((F.col("gid") == 45) & F.col("weekend"), F.lit("weekend_hourly"))
-        .when(F.col("gid") == 45, F.lit("weekday_hourly"))
-        .when(F.col("gid") == 62, F.lit("month_number"))
-    )
-    key = (
-        F.when(F.col("gid") == 31, F.col("date").cast("string"))
-        .when(F.col("gid").isin(47, 45), F.col("hour").cast("string"))
-        .when(F.col("gid") == 55, F.element_at(F.array(*[F.lit(n) for n in PROFILE_DAY_NAMES]), F.col("day_index") + 1))
-        .when(F.col("gid") == 59, F.col("month_key"))
-        .when(F.col("gid") == 62, F.col("month").cast("string"))
-    )
-    times = grouped.select(profile.alias("profile"), key.alias("key"), F.col("trips").cast("bigint").alias("trips"))
     # every weekday name appears, zero when absent
     spark = trips.sparkSession
     names = spark.createDataFrame([("day_of_week", n) for n in PROFILE_DAY_NAMES], "profile string, key string")
     dow = names.join(times.where(F.col("profile") == "day_of_week"), ["profile", "key"], "left").select(
         "profile", "key", F.coalesce("trips", F.lit(0).cast("bigint")).alias("trips")
     )
-    enriched = enrich_trips(trips.select("request_datetime", "PULocationID", "trip_time"), zones)
-    borough = D.count_by(enriched, {"key": F.col("Borough")}).select(F.lit("borough").alias("profile"), "key", "trips")
+    borough = D.zone_attribute_counts(trips, zones, "Borough").select(
+        F.lit("borough").alias("profile"), F.col("Borough").alias("key"), "trips"
+    )
     return times.where(F.col("profile") != "day_of_week").unionByName(dow).unionByName(borough)
 
 
