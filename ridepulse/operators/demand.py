@@ -320,18 +320,32 @@ def zone_hour_grid(zones: DataFrame, start: _dt.datetime, end: _dt.datetime) ->
     )
 
 
+def hour_maps(counts: DataFrame, key: str = "PULocationID") -> DataFrame:
+    """One row per zone with a map from hour start to trips.
+
+    A zone's map holds at most one entry per hour of the counted period,
+    so its size is bounded by the calendar, not by the zone's trips.
+    """
+    return counts.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("hour_start", "trips"))).alias("hours"))
+
+
+def hours_of(start: _dt.datetime, end: _dt.datetime) -> Column:
+    """The array of hour starts in [start, end)."""
+    return F.sequence(ntz(start), ntz(end - _dt.timedelta(hours=1)), F.expr("INTERVAL 1 HOUR"))
+
+
 def zone_hourly_series(trips: DataFrame, start: _dt.datetime, end: _dt.datetime, ts: str = TS) -> DataFrame:
     """Gap-free hourly trips per zone over [start, end), zeros included.
 
-    Zones are those with at least one trip in the period.  The counts and
-    the grid are both keyed by zone, so the join is a co-partitioned
-    shuffle on the zone id.
+    Zones are those with at least one trip in the period.  After one
+    counting pass, each zone's counts become a map and its full series is
+    generated from it in place: no join and no second scan of the trips.
     """
-    counts = zone_hour_counts(trips, start, end, ts)
-    zones = counts.select("PULocationID").distinct()
-    grid = zone_hour_grid(zones, start, end)
-    return grid.join(counts, ["PULocationID", "hour_start"], "left").select(
-        "PULocationID", "hour_start", F.coalesce("trips", F.lit(0).cast("bigint")).alias("trips")
+    maps = hour_maps(zone_hour_counts(trips, start, end, ts))
+    return maps.select("PULocationID", "hours", F.explode(hours_of(start, end)).alias("hour_start")).select(
+        "PULocationID",
+        "hour_start",
+        F.coalesce(F.element_at("hours", F.col("hour_start")), F.lit(0).cast("bigint")).alias("trips"),
     )
 
 

@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridepulse.functions import hour_start
-from ridepulse.operators.demand import in_period, zone_hour_counts, zone_hour_grid
+from ridepulse.functions import hour_start, ntz
+from ridepulse.operators.demand import hours_of, in_period, zone_hour_counts, zone_hour_grid
 
 WEEK = _dt.timedelta(days=7)
 
@@ -33,19 +33,25 @@ def seasonal_naive(trips: DataFrame, train_start: _dt.datetime, start: _dt.datet
 
     Zones are those active in [train_start, start).  Returns
     (PULocationID, hour_start, forecast, actual), zeros where no trips.
+    One pass counts zone-hours over [train_start, end); each zone's counts
+    become an hour map from which both the lagged forecast and the actual
+    count are read, so no join is needed.
     """
-    counts = zone_hour_counts(trips, start - WEEK, end)
-    grid = zone_hour_grid(active_zones(trips, train_start, start), start, end)
-    lagged = counts.select(
-        "PULocationID", (F.col("hour_start") + F.expr("INTERVAL 7 DAYS")).alias("hour_start"), F.col("trips").alias("forecast")
+    counts = zone_hour_counts(trips, min(train_start, start - WEEK), end)
+    active = F.max(F.when(F.col("hour_start") >= ntz(train_start), F.col("hour_start") < ntz(start)))
+    maps = counts.groupBy("PULocationID").agg(
+        F.map_from_entries(F.collect_list(F.struct("hour_start", "trips"))).alias("hours"),
+        F.coalesce(active, F.lit(False)).alias("active"),
     )
+    week = F.expr("INTERVAL 7 DAYS")
     return (
-        grid.join(lagged, ["PULocationID", "hour_start"], "left")
-        .join(counts, ["PULocationID", "hour_start"], "left")
+        maps.where("active")
+        .select("PULocationID", "hours", F.explode(hours_of(start, end)).alias("hour_start"))
         .select(
-            "PULocationID", "hour_start",
-            F.coalesce("forecast", F.lit(0).cast("bigint")).alias("forecast"),
-            F.coalesce("trips", F.lit(0).cast("bigint")).alias("actual"),
+            "PULocationID",
+            "hour_start",
+            F.coalesce(F.element_at("hours", F.col("hour_start") - week), F.lit(0).cast("bigint")).alias("forecast"),
+            F.coalesce(F.element_at("hours", F.col("hour_start")), F.lit(0).cast("bigint")).alias("actual"),
         )
     )
 
