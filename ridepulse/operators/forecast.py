@@ -95,30 +95,31 @@ def wet_hours(weather_latest: DataFrame) -> DataFrame:
     return prev.select((F.col("observed_at") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), "wet")
 
 
-def fit_demand_model(trips: DataFrame, weather_latest: DataFrame, train_start: _dt.datetime,
+def fit_demand_model(counts: DataFrame, weather_latest: DataFrame, train_start: _dt.datetime,
                      train_end: _dt.datetime) -> dict[str, DataFrame]:
     """Fit a multiplicative Poisson model of zone-hour demand on [train_start, train_end).
 
+    ``counts`` holds trips per (PULocationID, hour_start) of the training
+    period, as :func:`ridepulse.operators.demand.zone_hour_counts` gives.
+
     rate(zone, hour) = share(zone) x weekly_profile(hour of week) x wet_factor(hour)
 
-    * share: the zone's fraction of training trips with a zone;
-    * weekly_profile: mean city-wide trips per hour for each of the 168
-      weekday-hours of the training period, empty hours counted as zero;
-    * wet_factor: actual over profile-expected city trips in training hours
-      after a wet hour and after a dry one (weather observed before the
-      forecast hour).
+    * share: the zone's fraction of training trips;
+    * weekly_profile: mean trips per hour over all zones for each of the
+      168 weekday-hours of the training period, empty hours counted as zero;
+    * wet_factor: actual over profile-expected trips in training hours after
+      a wet hour and after a dry one (weather observed before the forecast
+      hour).
 
     The three parameter tables are the model; they hold one row per zone,
-    per weekday-hour and per weather state.
+    per weekday-hour and per weather state, and all come from ``counts``.
     """
     from ridepulse.operators.demand import period_hours
 
-    t = F.col("request_datetime")
-    train = trips.where(in_period(t, train_start, train_end))
-    zone = train.where(F.col("PULocationID").isNotNull()).groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n"))
+    zone = counts.groupBy("PULocationID").agg(F.sum("trips").alias("n"))
     share = zone.select("PULocationID", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
-    city = train.groupBy(hour_start(t).alias("hour_start")).agg(F.count(F.lit(1)).alias("trips"))
-    hours = period_hours(trips.sparkSession, train_start, train_end)
+    city = counts.groupBy("hour_start").agg(F.sum("trips").alias("trips"))
+    hours = period_hours(counts.sparkSession, train_start, train_end)
     city_full = hours.join(city, "hour_start", "left").select(
         "hour_start", _hour_of_week(F.col("hour_start")).alias("how"), F.coalesce("trips", F.lit(0)).alias("trips")
     )

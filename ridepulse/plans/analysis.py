@@ -9,7 +9,7 @@ from ridepulse.functions import day_index, hour_of_day, hour_start, is_weekend
 from ridepulse.operators import forecast as FC
 from ridepulse.operators import hypothesis as HT
 from ridepulse.operators.clustering import kmeans_fixed_point, weekly_shape_vectors
-from ridepulse.operators.demand import daily_counts_in_period, in_period, period_hours, zone_hour_grid
+from ridepulse.operators.demand import daily_counts_in_period, in_period, period_hours, zone_hour_counts, zone_hour_grid
 from ridepulse.operators.weather import latest_weather
 from ridepulse.operators.writes import read_table, write_table
 from ridepulse.plans.common import FORECAST_START, PERIOD_END, PERIOD_START, load_trips, load_weather
@@ -144,11 +144,15 @@ def hourly_zone_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame
     folder = run_folder(spark, "hourly_zone_demand_forecast")
     trips = load_trips(spark, base_dir)
     weather = latest_weather(load_weather(spark, base_dir))
-    model = FC.fit_demand_model(trips, weather, PERIOD_START, FORECAST_START)
+    # the training counts (zones x January hours) feed every parameter table and
+    # the zone list; written once so the trips are scanned once
+    write_table(zone_hour_counts(trips, PERIOD_START, FORECAST_START), f"{folder}/training_counts")
+    counts = spark.read.parquet(f"{folder}/training_counts")
+    model = FC.fit_demand_model(counts, weather, PERIOD_START, FORECAST_START)
     for name, table in model.items():
         write_table(table, f"{folder}/model/{name}")
     saved = {name: read_table(spark, f"{folder}/model/{name}", table) for name, table in model.items()}
-    grid = zone_hour_grid(FC.active_zones(trips, PERIOD_START, FORECAST_START), FORECAST_START, PERIOD_END)
+    grid = zone_hour_grid(counts.select("PULocationID").distinct(), FORECAST_START, PERIOD_END)
     forecast = FC.predict_demand(saved, grid, weather).select("PULocationID", "hour_start", "forecast")
     write_table(forecast, f"{folder}/forecast")
     return read_table(spark, f"{folder}/forecast", forecast)
