@@ -70,9 +70,13 @@ def trip_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_enriched(trips: DataFrame, zones: DataFrame, table: str) -> DataFrame:
-    """Write the enriched trip table (calendar, duration, zone columns)."""
+    """Write the enriched trip table (calendar, duration, zone columns).
+
+    The table is partitioned by request date, so later reads of a few days
+    skip the rest; a rerun replaces the dates it writes.
+    """
     enriched = enrich_trips(trips, zones).select(*ENRICHED_COLUMNS)
-    write_table(enriched, table)
+    write_table(enriched, table, ["date"])
     return read_table(trips.sparkSession, table, enriched)
 
 
@@ -144,9 +148,14 @@ def daily_summary_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clean_trip_tables(enriched: DataFrame, clean_table: str, reject_table: str,
                       rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Write the cleaned trips and the rejected trips with their first failed rule."""
-    write_table(clean(enriched, rules), clean_table)
-    write_table(rejects(enriched, rules), reject_table)
+    """Write the cleaned trips and the rejected trips with their first failed rule.
+
+    Both tables are partitioned by request date when the input has a
+    ``date`` column.
+    """
+    by_date = ["date"] if "date" in enriched.columns else []
+    write_table(clean(enriched, rules), clean_table, by_date)
+    write_table(rejects(enriched, rules), reject_table, by_date)
     return read_table(enriched.sparkSession, clean_table, enriched)
 
 
