@@ -194,6 +194,14 @@ def pair_plot_tables(cleaned: DataFrame, folder: str, bins: int = 20) -> DataFra
 
 
 def pair_plot_run(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Distance, duration and fare of cleaned trips compared per pickup zone."""
+    """Distance, duration and fare of cleaned trips compared per pickup zone.
+
+    The cleaned zone and measure columns are written once; the scatter
+    panels and the densities are both computed from that narrow table, so
+    the trips are cleaned and joined a single time.
+    """
+    folder = run_folder(spark, "pair_plot_run")
     cleaned = clean(enrich_trips(load_trips(spark, base_dir), load_zones(spark, base_dir)), rules)
-    return pair_plot_tables(cleaned, run_folder(spark, "pair_plot_run"))
+    narrow = cleaned.select("Zone", *H.PAIR_MEASURES)
+    write_table(narrow, folder + "/input")
+    return pair_plot_tables(read_table(spark, folder + "/input", narrow), folder)
