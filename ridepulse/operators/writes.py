@@ -4,6 +4,8 @@ Tables are Parquet folders.  A partitioned write uses dynamic partition
 overwrite: a rerun replaces exactly the partitions it produces and leaves
 the others alone, and Spark's commit protocol makes each write all or
 nothing, so a job stopped halfway leaves no partial partition behind.
+An unpartitioned write refuses to touch a folder that already exists
+unless asked to replace it.
 """
 
 from __future__ import annotations
@@ -13,12 +15,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``path``; with partitions, replace only those written."""
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> None:
+    """Write ``df`` to ``path``.
+
+    With partitions, a rerun replaces only the partitions it writes.
+    Without, the folder must not exist yet unless ``replace`` is set.
+    """
     writer = df.write.format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").save(path)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    else:
+        writer = writer.mode("overwrite" if replace else "errorifexists")
+    writer.save(path)
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
