@@ -42,3 +42,18 @@ FROM (
     SELECT *, row_number() OVER (PARTITION BY station_id, observed_at ORDER BY retrieved_at DESC) AS rn
     FROM weather_hourly
 ) WHERE rn = 1"""
+
+# Layout of each file from the catalog, types in Spark's short names.
+_LAYOUT = """SELECT column_name, ordinal_position AS pos,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'BIGINT' THEN 'bigint'
+           WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+           ELSE lower(data_type) END AS type
+FROM information_schema.columns WHERE table_name = '{table}'"""
+
+TRIP_SCHEMA_DRIFT_SQL = f"""WITH jan AS ({_LAYOUT.format(table='trips_jan')}),
+feb AS ({_LAYOUT.format(table='trips_feb')})
+SELECT COALESCE(jan.column_name, feb.column_name) AS column_name, jan.type AS jan_type, feb.type AS feb_type,
+       CAST(jan.pos AS INTEGER) AS jan_position, CAST(feb.pos AS INTEGER) AS feb_position,
+       CASE WHEN jan.column_name IS NULL THEN 'added' WHEN feb.column_name IS NULL THEN 'dropped'
+            WHEN jan.type <> feb.type THEN 'retyped' WHEN jan.pos <> feb.pos THEN 'moved' ELSE 'same' END AS status
+FROM jan FULL OUTER JOIN feb ON jan.column_name = feb.column_name"""

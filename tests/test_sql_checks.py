@@ -22,6 +22,7 @@ from ridepulse.plans import (
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = [
+    (quality.trip_schema_drift, quality_sql.TRIP_SCHEMA_DRIFT_SQL),
     (quality.repeated_trip_report, quality_sql.REPEATED_TRIP_REPORT_SQL),
     (quality.trip_dedup, quality_sql.TRIP_DEDUP_SQL),
     (quality.unmatched_locations, quality_sql.UNMATCHED_LOCATIONS_SQL),
