@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.operators.cleaning import CleaningRules, rejects
-from ridepulse.plans import quality, runs, streams
+from ridepulse.plans import demand, quality, runs, streams
 from ridepulse.plans.common import load_trips, load_zones
 from ridepulse.operators.enrich import ENRICHED_COLUMNS, enrich_trips
 from ridepulse.sources import TripSchemaError, table_path
@@ -84,3 +84,29 @@ def test_stream_weather_equals_batch(spark, odd):
     s = streams.stream_weather_upsert(spark, odd)
     b = quality.weather_latest(spark, odd).select(*s.columns)
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
+
+
+def test_stream_dedup_restart_emits_nothing_new(spark, odd):
+    folder = tempfile.mkdtemp(prefix="dedup-")
+
+    def run():
+        unique = J.drop_repeated_records(trip_stream(spark, odd, source_column=None))
+        J.run_to_end(J.append_to_table(unique, folder + "/trips", folder + "/checkpoint"))
+        return spark.read.parquet(folder + "/trips").count()
+
+    first = run()
+    assert run() == first == quality.trip_dedup(spark, odd).count()
+
+
+def test_stream_totals_restart_keeps_totals(spark, odd):
+    folder = tempfile.mkdtemp(prefix="totals-")
+
+    def run():
+        totals = J.borough_totals(trip_stream(spark, odd), load_zones(spark, odd))
+        J.run_to_end(J.rewrite_table_each_batch(totals, folder + "/totals", folder + "/checkpoint"))
+        return {r.Borough: r.trips for r in spark.read.parquet(folder + "/totals").collect()}
+
+    first = run()
+    assert run() == first
+    batch = {r.Borough: r.trips for r in demand.borough_demand(spark, odd).collect()}
+    assert first == batch
