@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.functions import equal_width_bin, missing_as_null
@@ -225,19 +225,22 @@ def zone_density(
         .withColumn("step", (F.col("b") - F.col("a")) / F.lit(points - 1))
         .select(by, "measure", "h", "a", "step")
     )
+    # number the curves so that the heavy aggregation below groups on integers
+    params = params.withColumn("gid", F.row_number().over(Window.orderBy(by, "measure")))
+    z = (F.col("x") - F.col("v")) / F.col("h")
     contrib = (
         weights.join(F.broadcast(params), [by, "measure"])
         .withColumn("g_lo", F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(reach) * F.col("h") - F.col("a")) / F.col("step")).cast("int")))
         .withColumn("g_hi", F.least(F.lit(points - 1), F.floor((F.col("v") + F.lit(reach) * F.col("h") - F.col("a")) / F.col("step")).cast("int")))
-        .select(by, "measure", "v", "w", "h", "a", "step", F.explode(F.sequence("g_lo", "g_hi")).alias("grid_index"))
+        .select("gid", "v", "w", "h", "a", "step", F.explode(F.sequence("g_lo", "g_hi")).alias("grid_index"))
         .withColumn("x", F.col("a") + F.col("grid_index").cast("double") * F.col("step"))
-        .groupBy(by, "measure", "grid_index")
-        .agg(F.sum(F.col("w") * F.exp(-0.5 * ((F.col("x") - F.col("v")) / F.col("h")) ** 2)).alias("k"))
+        .groupBy("gid", "grid_index")
+        .agg(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("k"))
     )
-    grid = params.select(by, "measure", "h", "a", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
+    grid = params.select("gid", by, "measure", "h", "a", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
     norm = F.lit(1.0 / math.sqrt(2.0 * math.pi))
     return (
-        grid.join(contrib, [by, "measure", "grid_index"], "left")
+        grid.join(contrib, ["gid", "grid_index"], "left")
         .select(
             by,
             "measure",
