@@ -44,9 +44,10 @@ def ingest_trip_files(spark: SparkSession, files: dict[str, str], table: str) ->
 
     Every file is checked for the required columns and types before anything
     is written.  Columns are matched by name over the union of all files;
-    a column a file lacks is null in its rows.  Each file is then written
-    on its own with dynamic partition overwrite, so rerunning a file after
-    a stop replaces that file's rows and never duplicates them.
+    a column a file lacks is null in its rows.  Rows are written with
+    dynamic partition overwrite on (month, file), so rerunning a file after
+    a stop replaces that file's rows and never duplicates them, and leaves
+    the other files' rows alone.
     """
     frames = {name: read_trip_file(spark, path, name) for name, path in files.items()}
     combined = None
@@ -55,8 +56,12 @@ def ingest_trip_files(spark: SparkSession, files: dict[str, str], table: str) ->
     types = {f.name: f.dataType for f in combined.schema.fields}
     known = [c for c in TRIP_COLUMNS if c in types]
     columns = known + [c for c in combined.columns if c not in known]
+    tagged = None
     for name, df in frames.items():
-        write_table(_ingest_frame(df, name, columns, types), table, ["month_start", "source_file"])
+        part = _ingest_frame(df, name, columns, types)
+        tagged = part if tagged is None else tagged.unionByName(part)
+    # one job writes every file; each (month, file) partition is replaced on its own
+    write_table(tagged, table, ["month_start", "source_file"])
     stored = spark.read.option("mergeSchema", True).parquet(table)
     known = [c for c in TRIP_COLUMNS if c in stored.columns]
     extra = [c for c in stored.columns if c not in known and c not in ("source_file", "month_start")]
