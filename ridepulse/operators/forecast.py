@@ -16,8 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridepulse.functions import hour_start, ntz
-from ridepulse.operators.demand import hours_of, in_period, zone_hour_counts, zone_hour_grid
+from ridepulse.functions import ntz
+from ridepulse.operators.demand import hours_of, in_period, zone_hour_counts
 
 WEEK = _dt.timedelta(days=7)
 
