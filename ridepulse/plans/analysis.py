@@ -103,18 +103,17 @@ def zone_demand_group_test(spark: SparkSession, base_dir: str) -> DataFrame:
         "high", F.coalesce("trips", F.lit(0)).alias("trips")
     )
     test = HT.rank_sum_test(values, "trips", F.col("high"))
-    med = values.groupBy().agg(
+    med = values.agg(
         F.percentile(F.when(F.col("high"), F.col("trips")), 0.5).alias("median_high"),
         F.percentile(F.when(~F.col("high"), F.col("trips")), 0.5).alias("median_low"),
-        F.count_if(F.col("high")).alias("_h"),
-    )
+    ).first()
     n_zones = zones.agg(F.count_if("high").alias("zones_high"), F.count_if(~F.col("high")).alias("zones_low")).first()
     return test.select(
         F.lit(n_zones["zones_high"]).cast("bigint").alias("zones_high"),
         F.lit(n_zones["zones_low"]).cast("bigint").alias("zones_low"),
         F.col("n_first").alias("zone_days_high"), F.col("n_second").alias("zone_days_low"),
-        F.lit(med.first()["median_high"]).cast("double").alias("median_high"),
-        F.lit(med.first()["median_low"]).cast("double").alias("median_low"),
+        F.lit(med["median_high"]).cast("double").alias("median_high"),
+        F.lit(med["median_low"]).cast("double").alias("median_low"),
         F.col("u_first").alias("u_high"), "z", "p_value",
     )
 
