@@ -87,3 +87,17 @@ def test_histogram_counts_cover_every_value(spark, odd):
     trips = load_trips(spark, odd)
     assert sum(totals[("clean", "base_passenger_fare")]) == clean(trips).count()
     assert sum(totals[("distance", "trip_miles")]) == after_distance(trips).count()
+
+
+def test_large_dimension_is_not_broadcast(spark):
+    from ridepulse.operators.joins import small_side
+
+    facts = spark.range(1000).withColumnRenamed("id", "k")
+    dim = spark.range(50).withColumnRenamed("id", "k")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_text(facts.join(small_side(dim, max_rows=100), "k"))
+        assert "BroadcastHashJoin" not in plan_text(facts.join(small_side(dim, max_rows=10), "k"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
