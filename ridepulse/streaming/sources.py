@@ -31,6 +31,23 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_tr
     return reader.parquet(folder)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Table ``name`` of ``folder`` as a stream, stored as one file or as a folder of files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        schema = schema or spark.read.parquet(path).schema
+        return spark.readStream.schema(schema).parquet(path)
+    return file_stream(spark, folder, f"{name}.parquet", schema=schema)
+
+
 def trip_stream(
     spark: SparkSession,
     folder: str,
@@ -40,20 +57,25 @@ def trip_stream(
 ) -> DataFrame:
     """All trip files of the landing folder as one stream, columns matched by name.
 
-    ``patterns`` maps a file name to the pattern of its files; ``schemas``
-    may give a file's layout before any of its files has landed.
+    By default each monthly table is read from ``<folder>/<name>.parquet``,
+    a single file or a folder of files.  ``patterns`` instead maps a name to
+    a pattern of file names in ``folder``; ``schemas`` may give a file's
+    layout before any of its files has landed.
     """
-    patterns = patterns or {name: f"{name}.parquet" for name in TRIP_FILES}
     schemas = schemas or {}
     combined = None
-    for name, pattern in patterns.items():
-        s = conform_trip_file(file_stream(spark, folder, pattern, schema=schemas.get(name)), name)
+    for name in patterns or TRIP_FILES:
+        if patterns:
+            raw = file_stream(spark, folder, patterns[name], schema=schemas.get(name))
+        else:
+            raw = table_stream(spark, folder, name, schemas.get(name))
+        s = conform_trip_file(raw, name)
         if source_column:
             s = s.withColumn(source_column, F.lit(name))
         combined = s if combined is None else combined.unionByName(s, allowMissingColumns=True)
     return combined
 
 
-def weather_stream(spark: SparkSession, folder: str, pattern: str = "weather_hourly.parquet") -> DataFrame:
+def weather_stream(spark: SparkSession, folder: str, name: str = "weather_hourly") -> DataFrame:
     """The weather fetches of the landing folder as a stream."""
-    return file_stream(spark, folder, pattern)
+    return table_stream(spark, folder, name)
