@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import bpe, exact_dedup, ngram_join, packing, passages, personal_data, quality
+from ridepulse.llm import bpe, exact_dedup, licenses, ngram_join, packing, passages, personal_data, quality, token_counts
+from ridepulse.llm import fingerprints as prints
 from ridepulse.llm.store import documents_path
 
 
@@ -96,3 +97,19 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(number, patterns), F.sha2(written(base), 256).alias("base_sha256"), written(F.col("spans")).alias("spans")
     )
+
+
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprint of every document, and how alike it is to an edited version and to the next document."""
+    return prints.fingerprints(_texts(spark, base_dir))
+
+
+def unigram_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_texts(spark, base_dir), token_counts.Pieces.read(path))
+
+
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licenses that documents name."""
+    return licenses.scan_licenses(_texts(spark, base_dir), licenses.notices(spark))
