@@ -8,4 +8,11 @@ transformation built from Spark expressions so that the same code runs on
 a laptop or a large cluster.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# functions that run inside tasks travel whole, so workers need no copy of this package
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]

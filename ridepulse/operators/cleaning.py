@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions import missing_as_null
 
 REJECT_REASONS = ("distance", "duration", "fare")
 
@@ -29,16 +28,18 @@ class CleaningRules:
     min_fare: float = 0.0  # keep min_fare < base_passenger_fare
     max_fare: float = 150.0  # keep base_passenger_fare < max_fare
 
+    # Plain comparisons, which Spark can hand to the Parquet reader.  A null makes them
+    # null, which a filter drops; NaN is greater than any number, so an upper limit drops it.
+
     def distance_ok(self) -> Column:
-        return F.coalesce(missing_as_null(F.col("trip_miles")) < F.lit(self.max_miles), F.lit(False))
+        return F.col("trip_miles") < F.lit(self.max_miles)
 
     def duration_ok(self) -> Column:
-        limit = (int(self.max_minutes) + 1) * 60
-        return F.coalesce(F.col("trip_time") < F.lit(limit), F.lit(False))
+        return F.col("trip_time") < F.lit((int(self.max_minutes) + 1) * 60)
 
     def fare_ok(self) -> Column:
-        fare = missing_as_null(F.col("base_passenger_fare"))
-        return F.coalesce((fare > F.lit(self.min_fare)) & (fare < F.lit(self.max_fare)), F.lit(False))
+        fare = F.col("base_passenger_fare")
+        return (fare > F.lit(self.min_fare)) & (fare < F.lit(self.max_fare))
 
     def all_ok(self) -> Column:
         return self.distance_ok() & self.duration_ok() & self.fare_ok()
@@ -46,9 +47,9 @@ class CleaningRules:
     def reject_reason(self) -> Column:
         """The first rule a row fails, or null when it passes all three."""
         return (
-            F.when(~self.distance_ok(), F.lit("distance"))
-            .when(~self.duration_ok(), F.lit("duration"))
-            .when(~self.fare_ok(), F.lit("fare"))
+            F.when(~F.coalesce(self.distance_ok(), F.lit(False)), F.lit("distance"))
+            .when(~F.coalesce(self.duration_ok(), F.lit(False)), F.lit("duration"))
+            .when(~F.coalesce(self.fare_ok(), F.lit(False)), F.lit("fare"))
         )
 
 

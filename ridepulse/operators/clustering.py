@@ -103,6 +103,8 @@ def kmeans_fixed_point(vectors: DataFrame, k: int = 4, key: str = "PULocationID"
         if previous is not None and max(abs(a - b) for p_, q_ in zip(new, previous) for a, b in zip(p_, q_)) < 1e-12:
             break
         previous, centroids = new, new
+    else:
+        raise RuntimeError(f"k-means still moved after {max_steps} steps; allow more with max_steps")
     assigned = _assign(vectors, centroids)
     firsts = assigned.groupBy("cluster").agg(F.min(key).alias("_first"))
     order = sorted((r["_first"], r["cluster"]) for r in firsts.collect())

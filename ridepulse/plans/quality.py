@@ -36,8 +36,8 @@ def unmatched_locations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def zone_lookup_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lookup ids listed more than once, with their zone names."""
-    return Q.key_conflicts(load_zones(spark, base_dir))
+    """Lookup ids listed more than once, with their zone names as delivered."""
+    return Q.key_conflicts(spark.read.parquet(table_path(base_dir, "zone_lookup")))
 
 
 def zone_lookup_load(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,12 +23,9 @@ FROM trips t CROSS JOIN total
 WHERE NOT EXISTS (SELECT 1 FROM keys k WHERE k.LocationID IS NOT DISTINCT FROM t.PULocationID)
 GROUP BY t.PULocationID"""
 
-ZONE_LOOKUP_CONFLICTS_SQL = f"""WITH zones AS (
-    SELECT LocationID, CASE WHEN Zone IN {MISSING_TOKENS_SQL} THEN NULL ELSE Zone END AS Zone FROM zone_lookup
-)
-SELECT LocationID, COUNT(*)::BIGINT AS copies,
+ZONE_LOOKUP_CONFLICTS_SQL = """SELECT LocationID, COUNT(*)::BIGINT AS copies,
        list_sort(list(Zone ORDER BY Zone COLLATE "binary") FILTER (WHERE Zone IS NOT NULL)) AS zones
-FROM zones GROUP BY LocationID HAVING COUNT(*) > 1"""
+FROM zone_lookup GROUP BY LocationID HAVING COUNT(*) > 1"""
 
 ZONE_LOOKUP_LOAD_SQL = f"""SELECT LocationID,
        CASE WHEN Borough IN {MISSING_TOKENS_SQL} THEN NULL ELSE Borough END AS Borough,

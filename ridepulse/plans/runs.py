@@ -171,6 +171,12 @@ def outlier_cleaning_run(spark: SparkSession, base_dir: str, rules: CleaningRule
     return clean_trip_tables(enriched, folder + "/clean", folder + "/rejects", rules)
 
 
+def select_features(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Day name, distance, duration, fare and zone of every cleaned trip: the input of the pair plot."""
+    cleaned = clean(enrich_trips(load_trips(spark, base_dir), load_zones(spark, base_dir)), rules)
+    return cleaned.select("day_of_week", "trip_miles", "trip_duration", "base_passenger_fare", "Zone")
+
+
 def pair_plot_tables(cleaned: DataFrame, folder: str, bins: int = 20) -> DataFrame:
     """Write the scatter panels (binned pair counts) and diagonals (densities).
 

@@ -22,6 +22,9 @@ SELECT * FROM enriched
 WHERE trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan') AND trip_duration <= 180
   AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan')"""
 
+SELECT_FEATURES_SQL = f"""SELECT day_of_week, trip_miles, trip_duration, base_passenger_fare, Zone
+FROM ({OUTLIER_CLEANING_RUN_SQL})"""
+
 DEMAND_PROFILE_RUN_SQL = f"""WITH {TRIPS_CTE}, {ZONES_CTE},
 t AS (SELECT * FROM trips WHERE request_datetime IS NOT NULL),
 days AS (SELECT * FROM (VALUES ('Monday', 1), ('Tuesday', 2), ('Wednesday', 3), ('Thursday', 4), ('Friday', 5),

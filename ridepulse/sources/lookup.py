@@ -62,6 +62,9 @@ def read_zone_lookup(spark: SparkSession, path: str, fmt: str | None = None) ->
         raw = (
             spark.read.option("header", True)
             .option("inferSchema", False)
+            # quotes inside a quoted value are doubled, and such a value may span lines
+            .option("escape", '"')
+            .option("multiLine", True)
             # keep empty and quoted-empty fields as text so the token rule decides
             .option("nullValue", "\u0000")
             .option("emptyValue", "")

@@ -95,9 +95,11 @@ def record_key(df: DataFrame, columns: Sequence[str] | None = None) -> F.Column:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double"))
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            c = c.cast("string")  # JSON would keep milliseconds only
         fields.append(c.alias(f.name))
     payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
-    return F.sha2(payload, 256)
+    return F.unhex(F.sha2(payload, 256))
 
 
 def drop_repeated_records(stream: DataFrame, key_name: str = "_record") -> DataFrame:

@@ -11,11 +11,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from ridepulse.sources.trips import TRIP_FILES, conform_trip_file
 
 
+# a file counts as new however much older it is than the newest one seen
+MAX_FILE_AGE = "36500d"
+
+
+def file_reader(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A file stream reader that also takes files delivered late or re-sent with an old date."""
+    return spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
+
+
 def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_trigger: int | None = None,
                 schema: StructType | None = None) -> DataFrame:
     """Parquet files in ``folder`` whose names match ``pattern``, as a stream.
@@ -25,7 +35,7 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_tr
     """
     if schema is None:
         schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = file_reader(spark, schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
@@ -44,7 +54,7 @@ def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if is_directory(spark, path):
         schema = schema or spark.read.parquet(path).schema
-        return spark.readStream.schema(schema).parquet(path)
+        return file_reader(spark, schema).parquet(path)
     return file_stream(spark, folder, f"{name}.parquet", schema=schema)
 
 

@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from ridepulse.plans import demand, distributions, quality, stats
+from ridepulse.plans import demand, distributions, quality, runs, stats
 from tests.compare import assert_same_rows
 
 
@@ -49,6 +49,12 @@ def test_cleaning_rules_reach_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(request_datetime,2024-01-01T00:00)" in period
 
 
+def test_cleaning_limits_are_pushed_to_parquet(spark, sf001):
+    text = plan_text(runs.select_features(spark, sf001))
+    for limit in ("LessThan(trip_miles,50.0)", "LessThan(trip_time,10860)", "LessThan(base_passenger_fare,150.0)"):
+        assert limit in text
+
+
 def test_results_do_not_depend_on_partitions_or_time_zone(spark, odd):
     base = demand.hourly_demand(spark, odd).toPandas()
     prev_parts = spark.conf.get("spark.sql.shuffle.partitions")
