@@ -5,8 +5,10 @@ their union.  No link is lost, and no list of all pairs is ever made:
 
 1. *Groups.*  Equal sets count once.  Each set is cut into more parts, by hash
    range, than a linked pair can have differing shingles, so a linked pair
-   agrees in at least one whole part.  Sets that share a part, directly or
-   through others, form a group of similar documents.
+   agrees in at least one whole part.  Below about 86 per cent such parts would
+   hold few shingles or none; there linked sets share one of their first
+   shingles instead, taken in an order that puts rare ones first.  Sets that share a part or first shingle, directly or through
+   others, form a group of similar documents.
 2. *Matrix.*  Inside a group the documents are split again by their rarest
    shingles.  Blocks of up to 256 of them store the union of their shingles;
    the overlap of a document with that union bounds its overlap with every
@@ -28,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridepulse.llm.components import components
@@ -38,6 +40,12 @@ from ridepulse.llm.store import stored
 # shingles of one block; a task holds two blocks
 BLOCK_SHINGLES = 3_000_000
 UNION_DOCUMENTS = 256
+# with fewer than this, most sets have empty parts and need their prefix anyway
+SHINGLES_PER_PART = 4
+# document counts are kept for this many ranges of shingle hashes, whatever the input's size
+COUNTER_BITS = 24
+COUNTER_PARTS = 64
+TABLES_ADDED = 64
 
 
 # --- parts ---------------------------------------------------------------
@@ -51,6 +59,67 @@ def size_classes(limit: int) -> np.ndarray:
     return np.array(bounds)
 
 
+def by_first_shingles(percent: int) -> bool:
+    """Whether linked sets are found by their first shingles instead of their parts."""
+    return percent < SHINGLES_PER_PART * (100 - percent) * 3 / 2
+
+
+def first_shingles(tokens: np.ndarray, percent: int, counts: np.ndarray) -> np.ndarray:
+    """Keys of one set: linked sets have at least one in common, in any order that all sets share.
+
+    Here shingles of rarely used hash ranges come first, so a passage that many
+    documents quote seldom makes them candidates.
+    """
+    order = np.lexsort((tokens, counts[tokens >> np.uint64(64 - COUNTER_BITS)]))
+    return tokens[order[: len(tokens) - -(-percent * len(tokens) // 100) + 1]]
+
+
+def _to_scale(counts: np.ndarray) -> bytes:
+    """Counts as one byte each, on a logarithmic scale."""
+    return np.round(8 * np.log2(1.0 + counts)).astype(np.uint8).tobytes()
+
+
+def _from_scale(scaled: bytes) -> np.ndarray:
+    return np.exp2(np.frombuffer(scaled, np.uint8) / 8) - 1
+
+
+def _count_shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int32)
+        for batch in batches:
+            for rows in text_slices(batch, "text"):
+                tokens, _ = shingle_sets(rows.column("text"), size)
+                np.add.at(counts, (tokens >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+        parts = pa.array([_to_scale(part) for part in counts.reshape(COUNTER_PARTS, -1)])
+        yield pa.RecordBatch.from_arrays([pa.array(range(COUNTER_PARTS), pa.int32()), parts], ["part", "counts"])
+
+    return run
+
+
+def _add_counts(table: pa.Table) -> pa.Table:
+    total = sum(_from_scale(counts.as_py()) for counts in table.column("counts"))
+    return pa.table(
+        {
+            "part": table.column("part")[:1].combine_chunks(),
+            "task": pa.array([table.column("task")[0].as_py() // TABLES_ADDED]),
+            "counts": pa.array([_to_scale(total)]),
+        }
+    )
+
+
+def shingle_counts(rows: DataFrame, size: int) -> np.ndarray:
+    """About how many documents use each range of shingle hashes, as a table of fixed size."""
+    counted = rows.select("text").mapInArrow(_count_shingles(size), "part int, counts binary")
+    counted = counted.select("part", F.spark_partition_id().cast("long").alias("task"), "counts")
+    for _ in range(4):  # enough for 64^4 tasks, none of which takes the tables of all others
+        together = F.floor(F.col("task") / TABLES_ADDED)
+        counted = counted.groupBy("part", together).applyInArrow(_add_counts, "part int, task long, counts binary")
+    table = np.zeros((COUNTER_PARTS, (1 << COUNTER_BITS) // COUNTER_PARTS), np.uint8)
+    for row in counted.select("part", "counts").toLocalIterator():
+        table[row.part] = np.frombuffer(row.counts, np.uint8)
+    return table.reshape(-1)
+
+
 def part_keys(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Keys of one set (ascending hashes): linked sets have at least one key in common.
 
@@ -86,7 +155,10 @@ def _lists(values: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat.view(np.int64)))
 
 
-def _signatures(size: int, percent: int):
+def _signatures(size: int, percent: int, counts: np.ndarray | None):
+    def keys(tokens: np.ndarray) -> np.ndarray:
+        return part_keys(tokens, percent) if counts is None else first_shingles(tokens, percent, counts)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text"):
@@ -99,7 +171,7 @@ def _signatures(size: int, percent: int):
                         pa.array(np.diff(bounds)),
                         pa.array(sums[:, 0]),
                         pa.array(sums[:, 1]),
-                        _lists([part_keys(s, percent) if len(s) else s for s in sets]),
+                        _lists([keys(s) if len(s) else s for s in sets]),
                     ],
                     ["doc_id", "n_shingles", "sum1", "sum2", "keys"],
                 )
@@ -244,7 +316,8 @@ def similar_documents(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     schema = "doc_id long, n_shingles long, sum1 long, sum2 long, keys array<long>"
-    signed = stored(rows.mapInArrow(_signatures(size, percent), schema), "shingle_sets")
+    counts = shingle_counts(rows, size) if by_first_shingles(percent) else None
+    signed = stored(rows.mapInArrow(_signatures(size, percent, counts), schema), "shingle_sets")
 
     same = ["n_shingles", "sum1", "sum2"]
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -252,9 +325,9 @@ def similar_documents(
     firsts = stored(firsts.select(*same, "first.*"), "shingle_set_firsts")
 
     shared = firsts.where(F.size("keys") > 0).select("doc_id", "keys").mapInArrow(_first_of_key, "key long, a long, b long")
-    shared = stored(shared, "shingle_parts")
-    across = shared.where("a = b").groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low < high")
-    across = shared.where("a = b").join(across, "key").select("a", F.col("low").alias("b"))
+    # a key comes once per batch here, so that no key gathers many rows in one task
+    lowest = F.min("a").over(Window.partitionBy("key"))
+    across = shared.where("a = b").select("key", "a").select("a", lowest.alias("b")).where("a != b")
     groups = components(shared.where("a != b").select("a", "b").union(across))
 
     members = groups.join(firsts.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
