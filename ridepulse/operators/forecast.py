@@ -105,11 +105,12 @@ def fit_demand_model(counts: DataFrame, weather_latest: DataFrame, train_start:
     rate(zone, hour) = share(zone) x weekly_profile(hour of week) x wet_factor(hour)
 
     * share: the zone's fraction of training trips;
-    * weekly_profile: mean trips per hour over all zones for each of the
-      168 weekday-hours of the training period, empty hours counted as zero;
+    * weekly_profile: trips over all zones for each of the 168 weekday-hours:
+      the median day of its day type (weekend or not), which one odd day
+      doesn't move, times the hour's part of all trips of that day type;
     * wet_factor: actual over profile-expected trips in training hours after
-      a wet hour and after a dry one (weather observed before the forecast
-      hour).
+      a wet hour and after a dry one, relative to all hours (weather observed
+      before the forecast hour).
 
     The three parameter tables are the model; they hold one row per zone,
     per weekday-hour and per weather state, and all come from ``counts``.
@@ -123,14 +124,29 @@ def fit_demand_model(counts: DataFrame, weather_latest: DataFrame, train_start:
     city_full = hours.join(city, "hour_start", "left").select(
         "hour_start", _hour_of_week(F.col("hour_start")).alias("how"), F.coalesce("trips", F.lit(0)).alias("trips")
     )
-    profile = city_full.groupBy("how").agg(F.avg("trips").alias("profile"))
+    typed = city_full.withColumn("weekend", F.col("how") >= 5 * 24)
+    days = typed.groupBy("weekend", F.col("hour_start").cast("date")).agg(F.sum("trips").alias("trips"))
+    level = days.groupBy("weekend").agg(F.median("trips").alias("level"), F.sum("trips").alias("total"))
+    weekdays = F.when(F.col("weekend"), F.sequence(F.lit(5), F.lit(6))).otherwise(F.sequence(F.lit(0), F.lit(4)))
+    profile = (
+        typed.groupBy("weekend", (F.col("how") % 24).alias("hour"))
+        .agg(F.sum("trips").alias("trips"))
+        .join(level, "weekend")
+        .select("hour", F.coalesce(F.try_divide(F.col("level") * F.col("trips"), "total"), F.lit(0.0)).alias("profile"), F.explode(weekdays).alias("day"))
+        .select((F.col("day") * 24 + F.col("hour")).alias("how"), "profile")
+    )
     scored = (
         city_full.join(F.broadcast(profile), "how")
         .join(wet_hours(weather_latest), "hour_start", "left")
         .withColumn("wet", F.coalesce("wet", F.lit(False)))
     )
-    factor = scored.groupBy("wet").agg(
-        F.when(F.sum("profile") > 0, F.sum("trips") / F.sum("profile")).alias("factor")
+    states = scored.groupBy("wet").agg(F.sum("trips").alias("n"), F.sum("profile").alias("expected"))
+    every = Window.partitionBy()
+    factor = states.select(
+        "wet",
+        F.try_divide(
+            F.col("n") * F.sum("expected").over(every), F.col("expected") * F.sum("n").over(every)
+        ).alias("factor"),
     )
     return {"zone_share": share, "weekly_profile": profile, "wet_factor": factor}
 
@@ -165,8 +181,7 @@ def holt_winters(values: np.ndarray, period: int, horizon: int) -> tuple[np.ndar
     y = np.asarray(values, dtype=float)
     n = len(y)
     if n < 2 * period:
-        level = y.mean() if n else 0.0
-        return np.full(horizon, level), float(y.std(ddof=1)) if n > 1 else 0.0, (0.0, 0.0, 0.0)
+        raise ValueError(f"{n} values are too few to learn a season of {period}; give at least {2 * period}")
     grid = np.linspace(0.05, 0.95, 10)
     best = None
     for a in grid:

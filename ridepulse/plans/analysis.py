@@ -20,6 +20,13 @@ def _daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_counts_in_period(load_trips(spark, base_dir), PERIOD_START.date(), PERIOD_END.date())
 
 
+def _stored(counts: DataFrame, job: str) -> DataFrame:
+    """Counts written once, so that a statistic reading them several times scans the trips once."""
+    path = run_folder(counts.sparkSession, job) + "/counts"
+    write_table(counts, path)
+    return read_table(counts.sparkSession, path, counts)
+
+
 def demand_normality_test(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shapiro-Wilk and Jarque-Bera tests of the daily trip counts of the study period."""
     return HT.normality_test(_daily(spark, base_dir), "trips")
@@ -73,12 +80,12 @@ def demand_feature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_demand_autocorrelation(spark: SparkSession, base_dir: str) -> DataFrame:
     """ACF and PACF of daily demand for lags 1-14 with the significance bound."""
-    return HT.autocorrelation(_daily(spark, base_dir), "date", "trips", 14)
+    return HT.autocorrelation(_stored(_daily(spark, base_dir), "daily_demand_autocorrelation"), "date", "trips", 14)
 
 
 def daily_demand_stationarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Augmented Dickey-Fuller statistic of daily demand (constant, seven lags)."""
-    return HT.adf_statistic(_daily(spark, base_dir), "date", "trips", 7)
+    return HT.adf_statistic(_stored(_daily(spark, base_dir), "daily_demand_stationarity"), "date", "trips", 7)
 
 
 def zone_demand_group_test(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,6 +99,7 @@ def zone_demand_group_test(spark: SparkSession, base_dir: str) -> DataFrame:
     t = F.col("request_datetime")
     in_p = trips.where(in_period(t, PERIOD_START, PERIOD_END) & F.col("PULocationID").isNotNull())
     daily = in_p.groupBy("PULocationID", t.cast("date").alias("date")).agg(F.count(F.lit(1)).alias("trips"))
+    daily = _stored(daily, "zone_demand_group_test")
     totals = daily.groupBy("PULocationID").agg(F.sum("trips").alias("total"))
     cut = totals.agg(F.percentile("total", 0.5).alias("median")).first()["median"]
     zones = totals.select("PULocationID", (F.col("total") > F.lit(cut)).alias("high"))
@@ -141,8 +149,12 @@ def hourly_zone_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame
     the run's folder.
     """
     folder = run_folder(spark, "hourly_zone_demand_forecast")
-    trips = load_trips(spark, base_dir)
-    weather = latest_weather(load_weather(spark, base_dir))
+    return forecast_zone_demand(load_trips(spark, base_dir), latest_weather(load_weather(spark, base_dir)), folder)
+
+
+def forecast_zone_demand(trips: DataFrame, weather: DataFrame, folder: str) -> DataFrame:
+    """Fit the model on the trips before the forecast period, write both and return the forecast."""
+    spark = trips.sparkSession
     # the training counts (zones x January hours) feed every parameter table and
     # the zone list; written once so the trips are scanned once
     write_table(zone_hour_counts(trips, PERIOD_START, FORECAST_START), f"{folder}/training_counts")

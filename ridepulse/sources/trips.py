@@ -32,7 +32,7 @@ REQUIRED_TRIP_COLUMNS: dict[str, T.DataType] = {
 _WIDENS_TO: dict[type, tuple[type, ...]] = {
     T.LongType: (T.LongType, T.IntegerType, T.ShortType, T.ByteType),
     T.DoubleType: (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.ByteType),
-    T.TimestampNTZType: (T.TimestampNTZType, T.StringType),
+    T.TimestampNTZType: (T.TimestampNTZType,),
 }
 
 
@@ -60,18 +60,21 @@ def check_trip_schema(schema: T.StructType, file_name: str = "trip file") -> Non
         raise TripSchemaError(f"{file_name}: " + "; ".join(problems))
 
 
+def parse_request_times(df: DataFrame) -> DataFrame:
+    """The file with request times read from text; text that is no time fails the job."""
+    return df.withColumn("request_datetime", parse_timestamp(F.col("request_datetime")))
+
+
 def conform_trip_file(df: DataFrame, file_name: str = "trip file") -> DataFrame:
     """Check a trip file and cast its required columns to their common types.
 
-    A request time delivered as text is parsed (bad text fails the job).
-    Other columns pass through unchanged and in place.
+    Other columns pass through unchanged and in place.  Request times delivered
+    as text are refused; :func:`parse_request_times` turns them into times first.
     """
     check_trip_schema(df.schema, file_name)
     return df.select(
         *[
-            parse_timestamp(F.col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType) and isinstance(REQUIRED_TRIP_COLUMNS.get(f.name), T.TimestampNTZType)
-            else F.col(f.name).cast(REQUIRED_TRIP_COLUMNS[f.name]).alias(f.name)
+            F.col(f.name).cast(REQUIRED_TRIP_COLUMNS[f.name]).alias(f.name)
             if f.name in REQUIRED_TRIP_COLUMNS and f.dataType != REQUIRED_TRIP_COLUMNS[f.name]
             else F.col(f.name)
             for f in df.schema.fields

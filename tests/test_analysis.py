@@ -11,8 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.operators import hypothesis as HT
-from ridepulse.operators.forecast import holt_winters
+from ridepulse.operators.forecast import holt_winters, seasonal_naive
+from ridepulse.operators.weather import latest_weather
 from ridepulse.plans import analysis, demand
+from ridepulse.plans.common import FORECAST_START, PERIOD_END, PERIOD_START, load_trips, load_weather
+from tests.conftest import data_dir
 
 
 def _daily_series(spark, base):
@@ -139,6 +142,19 @@ def test_model_forecast_beats_seasonal_naive(spark, request, folder):
     assert r.lo >= 0 and r.m <= 0.9 * r.n
 
 
+@pytest.mark.parametrize("zones", [1, 8])
+def test_model_forecast_holds_at_high_counts(spark, tmp_path, zones):
+    base = data_dir("sf0.1")
+    trips = load_trips(spark, base).withColumn("PULocationID", F.pmod("PULocationID", F.lit(zones)))
+    naive = seasonal_naive(trips, PERIOD_START, FORECAST_START, PERIOD_END).withColumnRenamed("forecast", "naive")
+    model = analysis.forecast_zone_demand(trips, latest_weather(load_weather(spark, base)), str(tmp_path))
+    errors = model.join(naive, ["PULocationID", "hour_start"]).agg(
+        F.sum(F.abs(F.col("forecast") - F.col("actual"))).alias("model"),
+        F.sum(F.abs(F.col("naive") - F.col("actual"))).alias("naive"),
+    ).first()
+    assert errors.model <= 0.9 * errors.naive
+
+
 def test_naive_forecast_grid(spark, sf001):
     df = analysis.seasonal_naive_forecast(spark, sf001)
     per_zone = df.groupBy("PULocationID").count().agg(F.min("count"), F.max("count")).first()
@@ -152,6 +168,11 @@ def test_holt_winters_follows_weekly_pattern():
     assert np.allclose(fc, np.tile(pattern, 2), atol=1e-6) and sigma < 1e-6
 
 
+def test_a_series_without_two_seasons_is_refused():
+    with pytest.raises(ValueError):
+        holt_winters(np.arange(13.0), 7, 14)
+
+
 def test_daily_forecast_job(spark, sf001):
     rows = analysis.daily_demand_forecast(spark, sf001).orderBy("horizon").collect()
     assert len(rows) == 14 and rows[0].date == dt.date(2024, 3, 1)

@@ -17,6 +17,7 @@ from ridepulse.operators.distributions import histogram
 from ridepulse.operators.enrich import enrich_trips, join_zones
 from ridepulse.operators.stats import summary
 from ridepulse.sources import TripSchemaError, conform_trip_file, null_missing_tokens, read_zone_lookup
+from ridepulse.sources.trips import parse_request_times
 
 TRIP_SCHEMA = (
     "trip_id int, request_datetime timestamp_ntz, PULocationID bigint, trip_miles double, "
@@ -200,11 +201,13 @@ def test_text_request_time_is_parsed_and_bad_text_fails(spark):
         [("2024-01-06 00:00:00", 1, 1.0, 60, 5.0)],
         "request_datetime string, PULocationID bigint, trip_miles double, trip_time bigint, base_passenger_fare double",
     )
-    row = conform_trip_file(good).first()
+    with pytest.raises(TripSchemaError):
+        conform_trip_file(good)
+    row = conform_trip_file(parse_request_times(good)).first()
     assert row.request_datetime == dt.datetime(2024, 1, 6)
     bad = spark.createDataFrame([("x", 1, 1.0, 60, 5.0)], good.schema)
     with pytest.raises(Exception):
-        conform_trip_file(bad).collect()
+        conform_trip_file(parse_request_times(bad)).collect()
 
 
 def test_day_type_and_month_filters(trips):
