@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions import equal_width_bin, missing_as_null
@@ -166,7 +166,6 @@ def zone_density(
     measures: Sequence[str] = PAIR_MEASURES,
     points: int = 200,
     cut: float = 3.0,
-    reach: float = 9.0,
 ) -> DataFrame:
     """Gaussian kernel density of each measure per group, scaled by group share.
 
@@ -177,9 +176,9 @@ def zone_density(
     curve.
 
     The work is first reduced to distinct (group, measure, value) with a
-    weight, so a hot group costs its distinct values, not its rows.  Each
-    value then adds to the grid points within ``reach`` bandwidths of it;
-    beyond that a kernel term is below 3e-18 of its peak.
+    weight, so a hot group costs its distinct values, not its rows.  Every
+    value then adds to every grid point of its curve: one sum per point, all
+    taken in the same aggregate, so no row is multiplied.
     """
     from ridepulse.sources.locations import shared_folder
 
@@ -225,27 +224,21 @@ def zone_density(
         .withColumn("step", (F.col("b") - F.col("a")) / F.lit(points - 1))
         .select(by, "measure", "h", "a", "step")
     )
-    # number the curves so that the heavy aggregation below groups on integers
-    params = params.withColumn("gid", F.row_number().over(Window.orderBy(by, "measure")))
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    contrib = (
-        weights.join(F.broadcast(params), [by, "measure"])
-        .withColumn("g_lo", F.greatest(F.lit(0), F.ceil((F.col("v") - F.lit(reach) * F.col("h") - F.col("a")) / F.col("step")).cast("int")))
-        .withColumn("g_hi", F.least(F.lit(points - 1), F.floor((F.col("v") + F.lit(reach) * F.col("h") - F.col("a")) / F.col("step")).cast("int")))
-        .select("gid", "v", "w", "h", "a", "step", F.explode(F.sequence("g_lo", "g_hi")).alias("grid_index"))
-        .withColumn("x", F.col("a") + F.col("grid_index").cast("double") * F.col("step"))
-        .groupBy("gid", "grid_index")
-        .agg(F.sum(F.col("w") * F.exp(F.lit(-0.5) * z * z)).alias("k"))
+    # u is the first grid point's distance from the value and d the step, both in bandwidths
+    scaled = weights.join(F.broadcast(params), [by, "measure"]).select(
+        by, "measure", "h", "a", "step", "w",
+        ((F.col("a") - F.col("v")) / F.col("h")).alias("u"), (F.col("step") / F.col("h")).alias("d"),
     )
-    grid = params.select("gid", by, "measure", "h", "a", "step", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
+    sums = [F.expr(f"sum(w * exp(-0.5D * (u + {i} * d) * (u + {i} * d)))") for i in range(points)]
+    curves = scaled.groupBy(by, "measure", "h", "a", "step").agg(F.array(*sums).alias("sums"))
+    grid = curves.select(by, "measure", "h", "a", "step", F.posexplode("sums").alias("grid_index", "k"))
     norm = F.lit(1.0 / math.sqrt(2.0 * math.pi))
     return (
-        grid.join(contrib, ["gid", "grid_index"], "left")
-        .select(
+        grid.select(
             by,
             "measure",
             F.col("grid_index").cast("int").alias("grid_index"),
             (F.col("a") + F.col("grid_index").cast("double") * F.col("step")).alias("x"),
-            (F.coalesce("k", F.lit(0.0)) * norm / (F.lit(total) * F.col("h"))).alias("density"),
+            (F.col("k") * norm / (F.lit(total) * F.col("h"))).alias("density"),
         )
     )
