@@ -10,7 +10,7 @@ included.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +27,25 @@ def _masked(value: Column, keep: Column | None) -> Column:
 def series_ranges(df: DataFrame, series: Mapping[str, tuple[Column, Column | None]]) -> dict[str, tuple[float, float]]:
     """[lo, hi] of each (filtered) series from one aggregate row.
 
-    A constant series is widened by 0.5 each way and an empty one spans 0
-    to 1.  Only two numbers per series reach the driver.
+    Only two numbers per series reach the driver.
+    """
+    return ranges_of(df.agg(*range_columns(series)).first().asDict(), series)
+
+
+def range_columns(series: Mapping[str, tuple[Column, Column | None]]) -> list[Column]:
+    """Least and greatest value of each series, as aggregates."""
+    masked = [_masked(v, k) for v, k in series.values()]
+    lows = [F.min(v).alias(f"lo{i}") for i, v in enumerate(masked)]
+    return lows + [F.max(v).alias(f"hi{i}") for i, v in enumerate(masked)]
+
+
+def ranges_of(row: Mapping[str, float | None], series: Iterable[str]) -> dict[str, tuple[float, float]]:
+    """[lo, hi] of each series from the values of :func:`range_columns`.
+
+    A constant series is widened by 0.5 each way and an empty one spans 0 to 1.
     """
-    names = list(series)
-    row = df.agg(
-        *[F.min(_masked(v, k)).alias(f"lo{i}") for i, (v, k) in enumerate(series.values())],
-        *[F.max(_masked(v, k)).alias(f"hi{i}") for i, (v, k) in enumerate(series.values())],
-    ).first()
     out = {}
-    for i, name in enumerate(names):
+    for i, name in enumerate(series):
         lo, hi = row[f"lo{i}"], row[f"hi{i}"]
         if lo is None:
             lo, hi = 0.0, 1.0
@@ -51,8 +60,9 @@ def histogram(
     series: Mapping[str, tuple[Column, Column | None]],
     bins: int = 50,
     series_name: str = "series",
+    ranges: Mapping[str, tuple[float, float]] | None = None,
 ) -> DataFrame:
-    """Equal-width histograms of several (filtered) measures in two scans.
+    """Equal-width histograms of several (filtered) measures in two scans, or one if ``ranges`` are known.
 
     ``series`` maps a name to ``(value, keep)``.  Missing values are
     skipped.  The range is [min, max] of the values; a constant series is
@@ -64,7 +74,7 @@ def histogram(
     aggregated per partition before the shuffle.
     """
     spark = df.sparkSession
-    ranges = series_ranges(df, series)
+    ranges = ranges or series_ranges(df, series)
     # materialize each masked value once; the bin expression reads it several times
     masked = df.select(*[_masked(v, k).alias(f"_v{i}") for i, (v, k) in enumerate(series.values())])
     entries = [
@@ -95,26 +105,6 @@ def histogram(
     )
 
 
-def measure_ranges(df: DataFrame, measures: Sequence[str]) -> dict[str, tuple[float, float]]:
-    """[min, max] of each measure over ``df`` (a constant widened by 0.5 each way).
-
-    Returns a handful of numbers: one aggregate row.
-    """
-    row = df.agg(
-        *[F.min(missing_as_null(F.col(m))).alias(f"lo_{i}") for i, m in enumerate(measures)],
-        *[F.max(missing_as_null(F.col(m))).alias(f"hi_{i}") for i, m in enumerate(measures)],
-    ).first()
-    out = {}
-    for i, m in enumerate(measures):
-        lo, hi = row[f"lo_{i}"], row[f"hi_{i}"]
-        if lo is None:
-            lo, hi = 0.0, 1.0
-        elif lo == hi:
-            lo, hi = lo - 0.5, hi + 0.5
-        out[m] = (float(lo), float(hi))
-    return out
-
-
 PAIR_MEASURES = ("trip_miles", "trip_duration", "base_passenger_fare")
 
 
@@ -131,7 +121,7 @@ def pair_grid(
     group.  Only non-empty cells are returned.  Rows with a null group are
     skipped.
     """
-    ranges = measure_ranges(df, measures)
+    ranges = series_ranges(df, {m: (F.col(m), None) for m in measures})
     binned = df.where(F.col(by).isNotNull()).select(
         by,
         *[

@@ -1,0 +1,62 @@
+"""Tables that are replaced as a whole or by part, and never seen half written.
+
+Every write goes to a new folder under ``<table>/data``.  A row in
+``<table>/versions`` then makes it current, so readers see the last finished
+write, a stopped one changes nothing, and rows that a rerun no longer produces
+are gone.  A table has one writer at a time.  Earlier versions stay on disk
+until their owner deletes them.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ridepulse.sources.locations import is_directory
+
+WHOLE = ""
+
+
+def _current(spark: SparkSession, table: str) -> list:
+    """The newest version of each part: as many rows as the table has parts."""
+    if not is_directory(spark, f"{table}/versions"):
+        return []
+    newest = F.max(F.struct("number", "version", "layout")).alias("newest")
+    return spark.read.parquet(f"{table}/versions").groupBy("part").agg(newest).select("part", "newest.*").collect()
+
+
+def publish(df: DataFrame, table: str, partition_by: Sequence[str] = (), parts: Sequence[str] | None = None) -> None:
+    """Make ``df`` the current rows of ``table``, or of some of its parts.
+
+    A part is a value of the first partition column, which is then text.  All
+    rows of the named parts are replaced, those of other parts stay.
+    """
+    spark = df.sparkSession
+    number = 1 + max((v.number for v in _current(spark, table)), default=0)
+    version = uuid.uuid4().hex
+    df.write.partitionBy(*partition_by).parquet(f"{table}/data/{version}")
+    keys = [WHOLE] if parts is None else list(parts)
+    rows = [(key, number, version, json.dumps([list(partition_by), df.schema.jsonValue()])) for key in keys]
+    entries = spark.createDataFrame(rows, "part string, number long, version string, layout string")
+    entries.coalesce(1).write.mode("append").parquet(f"{table}/versions")
+
+
+def read_published(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current rows of ``table``; None if nothing was published yet."""
+    versions = defaultdict(list)
+    for entry in sorted(_current(spark, table), key=lambda v: v.number):
+        versions[entry.version, entry.layout].append(entry.part)
+    found = []
+    for (version, layout), parts in versions.items():
+        partition_by, schema = json.loads(layout)
+        schema = StructType.fromJson(schema)
+        rows = spark.read.schema(schema).parquet(f"{table}/data/{version}").select(*schema.names)
+        found.append(rows if parts == [WHOLE] else rows.where(F.col(partition_by[0]).isin(parts)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found) if found else None

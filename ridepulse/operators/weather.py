@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions import hour_start, ntz
+from ridepulse.operators.versions import publish, read_published
 from ridepulse.sources.weather import WEATHER_KEY, WEATHER_MEASURES
 
 
@@ -29,6 +30,23 @@ def merge_weather(current: DataFrame, updates: DataFrame) -> DataFrame:
     return latest_weather(current.unionByName(updates))
 
 
+def update_weather_table(fetches: DataFrame, table: str) -> None:
+    """Merge a batch of fetches into the current weather table stored at ``table``.
+
+    Only the months that the batch speaks of are read and written again.  An
+    older fetch that comes late changes nothing, nor does a batch merged twice.
+    """
+    month = F.coalesce(F.date_format("observed_at", "yyyy-MM"), F.lit("unknown"))
+    updates = fetches.withColumn("month", month)
+    months = [row.month for row in updates.select("month").distinct().collect()] or ["unknown"]
+    current = read_published(fetches.sparkSession, table)
+    if current is None:
+        merged = latest_weather(updates)
+    else:
+        merged = merge_weather(current.where(F.col("month").isin(months)), updates)
+    publish(merged, table, ["month"], parts=months)
+
+
 def normalized_area(c) -> F.Column:
     """Borough or area text trimmed and case-folded, for matching stations to trips."""
     return F.lower(F.trim(c))

@@ -1,9 +1,9 @@
 """Writing result tables so that a rerun replaces rather than duplicates.
 
 Tables are Parquet folders.  A partitioned write uses dynamic partition
-overwrite: a rerun replaces exactly the partitions it produces and leaves
-the others alone, and Spark's commit protocol makes each write all or
-nothing, so a job stopped halfway leaves no partial partition behind.
+overwrite: a rerun replaces exactly the partitions it produces, one after
+another, and leaves the others alone.  Where a rerun must also drop rows that
+it no longer produces, use :mod:`ridepulse.operators.versions`.
 An unpartitioned write refuses to touch a folder that already exists
 unless asked to replace it.
 """

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.operators import quality as Q
-from ridepulse.operators.weather import latest_weather
+from ridepulse.operators.versions import read_published
+from ridepulse.operators.weather import update_weather_table
 from ridepulse.plans.common import load_trips, load_weather, load_zones
-from ridepulse.sources import TRIP_FILES, read_trip_file, table_path
+from ridepulse.sources import TRIP_FILES, run_folder, table_path
 
 
 def _files(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -46,10 +47,8 @@ def zone_lookup_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weather_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The newest fetch of each station-hour of the weather feed."""
-    return latest_weather(load_weather(spark, base_dir))
-
-
-def checked_trip_file(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One monthly file, checked for the required columns and conformed."""
-    return read_trip_file(spark, table_path(base_dir, name), name)
+    """The weather feed merged into a table of the newest fetch of each station-hour."""
+    fetches = load_weather(spark, base_dir)
+    table = run_folder(spark, "weather_latest") + "/weather"
+    update_weather_table(fetches, table)
+    return read_published(spark, table).select(*fetches.columns)

@@ -16,6 +16,7 @@ from ridepulse.operators import demand as D
 from ridepulse.operators import distributions as H
 from ridepulse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, rejects
 from ridepulse.operators.enrich import ENRICHED_COLUMNS, enrich_trips
+from ridepulse.operators.versions import publish, read_published
 from ridepulse.operators.writes import read_table, write_table
 from ridepulse.plans.common import load_trips, load_zones
 from ridepulse.plans.stats import daily_summary_run as _daily_summary
@@ -40,14 +41,13 @@ def _ingest_frame(df: DataFrame, name: str, columns: list[str], types: dict) ->
 
 
 def ingest_trip_files(spark: SparkSession, files: dict[str, str], table: str) -> DataFrame:
-    """Load trip files into one table partitioned by request month and file.
+    """Load trip files into one table partitioned by file and request month.
 
     Every file is checked for the required columns and types before anything
     is written.  Columns are matched by name over the union of all files;
-    a column a file lacks is null in its rows.  Rows are written with
-    dynamic partition overwrite on (month, file), so rerunning a file after
-    a stop replaces that file's rows and never duplicates them, and leaves
-    the other files' rows alone.
+    a column a file lacks is null in its rows.  Loading a file again replaces
+    all of its rows, in whatever month they were, and leaves the other files'
+    rows alone.
     """
     frames = {name: read_trip_file(spark, path, name) for name, path in files.items()}
     combined = None
@@ -60,9 +60,8 @@ def ingest_trip_files(spark: SparkSession, files: dict[str, str], table: str) ->
     for name, df in frames.items():
         part = _ingest_frame(df, name, columns, types)
         tagged = part if tagged is None else tagged.unionByName(part)
-    # one job writes every file; each (month, file) partition is replaced on its own
-    write_table(tagged, table, ["month_start", "source_file"])
-    stored = spark.read.option("mergeSchema", True).parquet(table)
+    publish(tagged, table, ["source_file", "month_start"], parts=list(frames))
+    stored = read_published(spark, table)
     known = [c for c in TRIP_COLUMNS if c in stored.columns]
     extra = [c for c in stored.columns if c not in known and c not in ("source_file", "month_start")]
     return stored.select(*known, *extra, "source_file", "month_start")
@@ -78,11 +77,11 @@ def write_enriched(trips: DataFrame, zones: DataFrame, table: str) -> DataFrame:
     """Write the enriched trip table (calendar, duration, zone columns).
 
     The table is partitioned by request date, so later reads of a few days
-    skip the rest; a rerun replaces the dates it writes.
+    skip the rest; a rerun replaces the whole table.
     """
     enriched = enrich_trips(trips, zones).select(*ENRICHED_COLUMNS)
-    write_table(enriched, table, ["date"])
-    return read_table(trips.sparkSession, table, enriched)
+    publish(enriched, table, ["date"])
+    return read_published(trips.sparkSession, table)
 
 
 def trip_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,6 +90,9 @@ def trip_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_enriched(load_trips(spark, base_dir), load_zones(spark, base_dir), folder + "/enriched")
 
 
+PROFILES = (
+    "daily", "hourly", "day_of_week", "monthly", "weekend_hourly", "weekday_hourly", "month_number", "borough",
+)
 PROFILE_DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -140,10 +142,14 @@ def demand_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 def demand_profile_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every demand profile written as its own table (one folder per profile)."""
-    folder = run_folder(spark, "demand_profile_run") + "/profiles"
+    folder = run_folder(spark, "demand_profile_run")
     profiles = demand_profiles(load_trips(spark, base_dir), load_zones(spark, base_dir))
-    write_table(profiles.repartition("profile"), folder, ["profile"])
-    return read_table(spark, folder, profiles)
+    write_table(profiles, folder + "/counts")
+    counts = read_table(spark, folder + "/counts", profiles)
+    tables = [f"{folder}/{name}" for name in PROFILES]
+    for name, table in zip(PROFILES, tables):
+        write_table(counts.where(F.col("profile") == name).coalesce(1), table)
+    return spark.read.schema(profiles.schema).parquet(*tables)
 
 
 def daily_summary_run(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,12 +162,13 @@ def clean_trip_tables(enriched: DataFrame, clean_table: str, reject_table: str,
     """Write the cleaned trips and the rejected trips with their first failed rule.
 
     Both tables are partitioned by request date when the input has a
-    ``date`` column.
+    ``date`` column.  A rerun replaces both as a whole, so together they
+    always hold the rows of its input.
     """
     by_date = ["date"] if "date" in enriched.columns else []
-    write_table(clean(enriched, rules), clean_table, by_date)
-    write_table(rejects(enriched, rules), reject_table, by_date)
-    return read_table(enriched.sparkSession, clean_table, enriched)
+    publish(clean(enriched, rules), clean_table, by_date)
+    publish(rejects(enriched, rules), reject_table, by_date)
+    return read_published(enriched.sparkSession, clean_table)
 
 
 def outlier_cleaning_run(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

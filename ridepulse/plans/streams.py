@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ridepulse.operators.versions import read_published
 from ridepulse.plans.common import load_zones
 from ridepulse.sources import run_folder
 from ridepulse.streaming import jobs as J
@@ -69,9 +70,13 @@ def stream_trip_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(folder + "/trips").select(*DEDUP_COLUMNS)
 
 
+def update_weather_from_stream(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Merge newly landed fetches into ``folder``/weather; resumable via ``folder``/checkpoint."""
+    J.run_to_end(J.merge_weather_batches(weather_stream(spark, landing), folder + "/weather", folder + "/checkpoint"))
+    return read_published(spark, folder + "/weather")
+
+
 def stream_weather_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """A current weather table kept from the stream of fetches, newest fetch winning."""
     folder = run_folder(spark, "stream_weather_upsert")
-    latest = J.latest_per_key(weather_stream(spark, base_dir), ["station_id", "observed_at"], "retrieved_at")
-    J.run_to_end(J.rewrite_table_each_batch(latest, folder + "/weather", folder + "/checkpoint"))
-    return spark.read.parquet(folder + "/weather").select(*WEATHER_COLUMNS)
+    return update_weather_from_stream(spark, base_dir, folder).select(*WEATHER_COLUMNS)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridepulse.operators.joins import small_side
+from ridepulse.operators.weather import update_weather_table
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -54,6 +55,15 @@ def rewrite_table_each_batch(stream: DataFrame, table: str, checkpoint: str, ava
     return writer.start()
 
 
+def merge_weather_batches(fetches: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Merge each batch of weather fetches into the current table; merging one again changes nothing."""
+    writer = fetches.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(lambda batch, batch_id: update_weather_table(batch, table))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 def hourly_zone_counts(trips: DataFrame, watermark: str | None = None) -> DataFrame:
     """Running trips per pickup zone and one-hour request-time window.
 
@@ -105,18 +115,3 @@ def record_key(df: DataFrame, columns: Sequence[str] | None = None) -> F.Column:
 def drop_repeated_records(stream: DataFrame, key_name: str = "_record") -> DataFrame:
     """Drop every record equal in all columns to one seen before, however late."""
     return stream.withColumn(key_name, record_key(stream)).dropDuplicates([key_name]).drop(key_name)
-
-
-def latest_per_key(stream: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """Running newest row per key: the state keeps one row per key.
-
-    An older version arriving later never replaces a newer one, whatever
-    order rows come in.
-    """
-    others = [c for c in stream.columns if c not in key]
-    return (
-        stream.groupBy(*key)
-        .agg(F.max_by(F.struct(*others), F.col(version)).alias("_row"))
-        .select(*key, "_row.*")
-        .select(*stream.columns)
-    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from ridepulse.sources.locations import is_directory
 from ridepulse.sources.trips import TRIP_FILES, conform_trip_file
 
 
@@ -41,14 +42,6 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, max_files_per_tr
     return reader.parquet(folder)
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a folder on its file system (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-
-
 def table_stream(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Table ``name`` of ``folder`` as a stream, stored as one file or as a folder of files."""
     path = f"{folder.rstrip('/')}/{name}.parquet"

@@ -9,10 +9,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from ridepulse.operators.cleaning import CleaningRules, rejects
+from ridepulse.operators.cleaning import CleaningRules
 from ridepulse.plans import demand, quality, runs, streams
 from ridepulse.plans.common import load_trips, load_zones
 from ridepulse.operators.enrich import ENRICHED_COLUMNS, enrich_trips
+from ridepulse.operators.versions import read_published
 from ridepulse.sources import TripSchemaError, table_path
 from ridepulse.streaming import jobs as J
 from ridepulse.streaming.sources import trip_stream
@@ -43,13 +44,12 @@ def test_cleaning_split_is_complete(spark, odd):
     folder = tempfile.mkdtemp(prefix="clean-")
     enriched = enrich_trips(load_trips(spark, odd), load_zones(spark, odd)).select(*ENRICHED_COLUMNS)
     cleaned = runs.clean_trip_tables(enriched, folder + "/clean", folder + "/rejects")
-    reject_schema = rejects(enriched).schema
-    rejected = spark.read.schema(reject_schema).parquet(folder + "/rejects")
+    rejected = read_published(spark, folder + "/rejects")
     assert cleaned.count() + rejected.count() == enriched.count()
     assert set(r.reject_reason for r in rejected.select("reject_reason").distinct().collect()) <= {"distance", "duration", "fare"}
     again = runs.clean_trip_tables(cleaned, folder + "/clean2", folder + "/rejects2")
     assert again.count() == cleaned.count()
-    assert spark.read.schema(reject_schema).parquet(folder + "/rejects2").count() == 0
+    assert read_published(spark, folder + "/rejects2").count() == 0
     strict = runs.clean_trip_tables(enriched, folder + "/c3", folder + "/r3", CleaningRules(max_miles=10.0))
     assert strict.agg(F.max("trip_miles")).first()[0] < 10.0
 
