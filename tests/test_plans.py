@@ -107,3 +107,8 @@ def test_large_dimension_is_not_broadcast(spark):
         assert "BroadcastHashJoin" not in plan_text(facts.join(small_side(dim, max_rows=10), "k"))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_group_size_histograms_do_not_read_the_trips_again(spark, sf001):
+    files = distributions.frequency_histograms(spark, sf001).inputFiles()
+    assert files and not any("trips_" in f for f in files)
