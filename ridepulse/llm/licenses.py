@@ -8,6 +8,8 @@
    Jaccard similarity of 0.66 or more; each of ``BANDS`` hash functions then gives both the
    same smallest hash with that probability, and all fail for 1 in 5,000 at most.
 3. Where a band agrees, the share of the notice's shingles inside the window decides.
+4. Notices of related licenses differ in a word or two, so several may match the same words.
+   Those words count for the license with the highest share.
 
 The notices are broadcast: their number is that of known licenses.  Null, empty and short
 texts have no match; a document gives one row per license that it names.
@@ -15,7 +17,7 @@ texts have no match; a document gives one row per license that it names.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
@@ -23,6 +25,11 @@ BANDS = 8
 
 # opening words and short notices of common licenses, as their owners publish them
 NOTICES = {
+    "AGPL-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3, or (at your option) any later version",
+    ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
@@ -36,9 +43,35 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
+    "GPL-1.0": [
+        "licensed under the GNU General Public License, version 1",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 1 of the License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 1, or (at your option) any later version",
+    ],
+    "GPL-2.0": [
+        "licensed under the GNU General Public License, version 2",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2, or (at your option) any later version",
+    ],
     "GPL-3.0": [
         "licensed under the GNU General Public License, version 3",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3, or (at your option) any later version",
+    ],
+    "LGPL-2.0": [
+        "licensed under the GNU Library General Public License, version 2",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation, either version 2 of the License",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by the Free Software Foundation, either version 2, or (at your option) any later version",
+    ],
+    "LGPL-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1, or (at your option) any later version",
+    ],
+    "LGPL-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3, or (at your option) any later version",
     ],
     "MIT": [
         "Released under the MIT License",
@@ -104,10 +137,22 @@ def scan_licenses(
     )
     bands = known.select("license", "notice", "length", F.posexplode(_bands(F.col("notice"))).alias("band", "low"))
     share = F.size(F.array_intersect("notice", "window")) / F.size(F.array_distinct("notice"))
-    return (
+    told_at = F.filter(F.sequence(F.lit(0), F.size("window") - 1), lambda i: F.array_contains("notice", F.get("window", i)))
+    matches = (
         windows.join(F.broadcast(bands), ["length", "band", "low"])
-        .select("doc_id", "license", share.alias("containment"), "word")
+        .withColumn("containment", share)
         .where(F.col("containment") * 100 >= percent)
+        .select("doc_id", "license", "containment", "word", F.transform(told_at, lambda i: F.col("word") + i).alias("told_at"))
+        .distinct()
+    )
+    # a match stays if no other one has a higher share at most of its words
+    best = F.max("containment").over(Window.partitionBy("doc_id", "at"))
+    return (
+        matches.select("doc_id", "license", "containment", "word", F.explode("told_at").alias("at"))
+        .withColumn("own", (F.col("containment") == best).cast("int"))
+        .groupBy("doc_id", "license", "containment", "word")
+        .agg(F.avg("own").alias("own"))
+        .where("own >= 0.5")
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min_by("word", F.struct(-F.col("containment"), "word")).alias("word"))
     )

@@ -1,20 +1,10 @@
 import random
-import re
 
 from pyspark.sql import functions as F
 
 from ridepulse.llm.licenses import NOTICES, notices, scan_licenses
 
 
-def words(text):
-    return re.findall("[a-z0-9]+", (text or "").lower())
-
-
-def runs(text):
-    w = words(text)
-    return {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
-
-
 def test_finds_every_notice_in_any_place(spark):
     rng = random.Random(1)
     filler = lambda n: " ".join(rng.choice(["the", "License,", "under", "code", "x1", "or"]) for _ in range(n))
@@ -22,11 +12,8 @@ def test_finds_every_notice_in_any_place(spark):
     for name, texts in NOTICES.items():
         for text in texts:
             for lead in (0, 1, 7, 40, 333):
+                expected.add((len(rows), name))
                 rows.append((len(rows), f"{filler(lead)}\n/* {text.upper() if lead == 7 else text} */ {filler(rng.randint(0, 60))}"))
-    for i, text in rows:
-        for name, texts in NOTICES.items():
-            if any(len(runs(text) & runs(t)) >= 0.8 * len(runs(t)) for t in texts):
-                expected.add((i, name))
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("license", F.lit("own")).repartition(3)
     found = scan_licenses(docs, notices(spark)).collect()
     assert {(r.doc_id, r.license) for r in found} == expected
@@ -34,6 +21,23 @@ def test_finds_every_notice_in_any_place(spark):
     assert all(r.containment >= 0.8 for r in found)
 
 
+def test_related_licenses_are_told_apart_in_one_place_only(spark):
+    header = "{} is free software{} you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    gpl2, gpl3 = header.format("This program", ";", "", ";", 2), header.format("This program", ":", "", ",", 3)
+    agpl, lgpl = header.format("Mapper", ":", "Affero ", ",", 3), header.format("This library", ";", "Lesser ", ";", 2.1)
+    texts = {
+        gpl2: {"GPL-2.0"},
+        gpl3: {"GPL-3.0"},
+        agpl: {"AGPL-3.0"},
+        lgpl: {"LGPL-2.1"},
+        "licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        f"{gpl3} {agpl} Released under the MIT License": {"GPL-3.0", "AGPL-3.0", "MIT"},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = scan_licenses(docs, notices(spark)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, names in enumerate(texts.values()) for name in names}
+
+
 def test_no_documents_or_no_notices(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License")] * 2, "doc_id long, text string")
     assert [tuple(r)[:3] for r in scan_licenses(docs, notices(spark)).collect()] == [(1, "MIT", 1.0)]
