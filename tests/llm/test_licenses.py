@@ -31,6 +31,11 @@ def test_related_licenses_are_told_apart_in_one_place_only(spark):
         agpl: {"AGPL-3.0"},
         lgpl: {"LGPL-2.1"},
         "licensed under the GNU General Public License, version 2": {"GPL-2.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": {"CC0-1.0"},
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0": {"EPL-2.0"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.": {"ISC"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
         f"{gpl3} {agpl} Released under the MIT License": {"GPL-3.0", "AGPL-3.0", "MIT"},
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
