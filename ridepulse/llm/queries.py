@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridepulse.llm import bpe, exact_dedup, licenses, ngram_join, packing, passages, personal_data, quality, token_counts
+from ridepulse.llm import bpe, exact_dedup, licenses, ngram_join, packing, passages, personal_data, quality, rank_queue, ranked_search, token_counts
 from ridepulse.llm import fingerprints as prints
 from ridepulse.llm.store import documents_path
 
@@ -113,3 +113,21 @@ def unigram_token_counts(spark: SparkSession, base_dir: str, tokenizer_dir: str
 def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licenses that documents name."""
     return licenses.scan_licenses(_texts(spark, base_dir), licenses.notices(spark))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find leaked test questions."""
+    items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
+    return ranked_search.ranked_documents(_texts(spark, base_dir), items, top=10)
+
+
+def rank_encoded_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Ids of every document in a vocabulary for many languages and the bytes decoded from them, as digests."""
+    ranks = rank_queue.Ranks.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tokens = rank_queue.with_rank_tokens(_texts(spark, base_dir), ranks)
+    return rank_queue.with_token_bytes(tokens, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
