@@ -75,12 +75,29 @@ def first_shingles(tokens: np.ndarray, percent: int, counts: np.ndarray) -> np.n
 
 
 def _to_scale(counts: np.ndarray) -> bytes:
-    """Counts as one byte each, on a logarithmic scale."""
-    return np.round(8 * np.log2(1.0 + counts)).astype(np.uint8).tobytes()
+    """Counts as one byte each, on a logarithmic scale; few of them as places, then bytes.
+
+    So a task sends no more than a few bytes for each shingle that it read.
+    """
+    scaled = np.round(8 * np.log2(1.0 + counts)).astype(np.uint8)
+    used = np.flatnonzero(scaled)
+    if 5 * len(used) < len(scaled):
+        return used.astype(np.uint32).tobytes() + scaled[used].tobytes()
+    return scaled.tobytes()
+
+
+def _scaled(written: bytes) -> np.ndarray:
+    """The bytes of all counts of a part."""
+    size = (1 << COUNTER_BITS) // COUNTER_PARTS
+    if len(written) == size:
+        return np.frombuffer(written, np.uint8)
+    scaled, n = np.zeros(size, np.uint8), len(written) // 5
+    scaled[np.frombuffer(written, np.uint32, n)] = np.frombuffer(written, np.uint8, n, 4 * n)
+    return scaled
 
 
-def _from_scale(scaled: bytes) -> np.ndarray:
-    return np.exp2(np.frombuffer(scaled, np.uint8) / 8) - 1
+def _from_scale(written: bytes) -> np.ndarray:
+    return np.exp2(_scaled(written) / 8) - 1
 
 
 def _count_shingles(size: int):
@@ -116,7 +133,7 @@ def shingle_counts(rows: DataFrame, size: int) -> np.ndarray:
         counted = counted.groupBy("part", together).applyInArrow(_add_counts, "part int, task long, counts binary")
     table = np.zeros((COUNTER_PARTS, (1 << COUNTER_BITS) // COUNTER_PARTS), np.uint8)
     for row in counted.select("part", "counts").toLocalIterator():
-        table[row.part] = np.frombuffer(row.counts, np.uint8)
+        table[row.part] = _scaled(row.counts)
     return table.reshape(-1)
 
 

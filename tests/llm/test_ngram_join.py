@@ -4,6 +4,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from ridepulse.llm import ngram_join
 from ridepulse.llm.flat import mix
 from ridepulse.llm.ngram_join import drop_similar_documents, linked_labels, part_keys, similar_documents
 
@@ -95,3 +96,12 @@ def test_empty_table_and_missing_ids(spark):
     rows = [(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, "only here")]
     found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(found, key=str) == sorted([(4, 2, 4), (4, 2, 4), (None, 2, 4), (None, 1, None)], key=str)
+
+
+def test_counters_keep_their_size_on_the_way():
+    size = (1 << ngram_join.COUNTER_BITS) // ngram_join.COUNTER_PARTS
+    for used in (0, 1, 40, size // 5, size):
+        counts = np.zeros(size)
+        counts[np.random.default_rng(used).permutation(size)[:used]] = 7
+        written = ngram_join._to_scale(counts)
+        assert len(written) <= min(5 * used, size) and np.array_equal(np.round(ngram_join._from_scale(written)), counts)
