@@ -85,7 +85,8 @@ def word_steps(words: DataFrame) -> DataFrame:
     """
     prefixes = words.select("word", "n").mapInArrow(_prefixes, "word string, n long, depth int, node long, letter int")
     ways = prefixes.groupBy("node").agg(F.min("letter").alias("least"), F.max("letter").alias("most"), F.min("depth").alias("level"))
-    nodes = ways.where("least = 0 OR least != most OR level = 0").select("node")
+    # stored, so that the join below may split the rows of prefixes that most words share
+    nodes = stored(ways.where("least = 0 OR least != most OR level = 0").select("node"), "trie_nodes")
     way = Window.partitionBy("word").orderBy("depth")
     steps = prefixes.drop("letter").join(nodes, "node")
     return steps.select("word", "n", "depth", "node", F.lead("depth").over(way).alias("next_depth"), F.lead("node").over(way).alias("child"))
