@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions import hour_start, ntz
-from ridepulse.operators.versions import publish, read_published
+from ridepulse.functions import hour_start, month_start, ntz
+from ridepulse.operators.writes import merge_partitions
 from ridepulse.sources.weather import WEATHER_KEY, WEATHER_MEASURES
 
 
@@ -36,15 +36,7 @@ def update_weather_table(fetches: DataFrame, table: str) -> None:
     Only the months that the batch speaks of are read and written again.  An
     older fetch that comes late changes nothing, nor does a batch merged twice.
     """
-    month = F.coalesce(F.date_format("observed_at", "yyyy-MM"), F.lit("unknown"))
-    updates = fetches.withColumn("month", month)
-    months = [row.month for row in updates.select("month").distinct().collect()] or ["unknown"]
-    current = read_published(fetches.sparkSession, table)
-    if current is None:
-        merged = latest_weather(updates)
-    else:
-        merged = merge_weather(current.where(F.col("month").isin(months)), updates)
-    publish(merged, table, ["month"], parts=months)
+    merge_partitions(fetches.withColumn("month", month_start("observed_at")), table, "month", latest_weather)
 
 
 def normalized_area(c) -> F.Column:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridepulse.functions import day_index, hour_of_day, hour_start, is_weekend
+from ridepulse.operators import anomalies
 from ridepulse.operators import forecast as FC
 from ridepulse.operators import hypothesis as HT
 from ridepulse.operators.clustering import kmeans_fixed_point, weekly_shape_vectors
+from ridepulse.operators.cleaning import clean
+from ridepulse.operators.durations import fit_trip_time, predict_trip_time
 from ridepulse.operators.demand import daily_counts_in_period, in_period, period_hours, zone_hour_counts, zone_hour_grid
 from ridepulse.operators.weather import latest_weather
-from ridepulse.operators.writes import read_table, write_table
+from ridepulse.operators.writes import read_table, write_and_read, write_table
 from ridepulse.plans.common import FORECAST_START, PERIOD_END, PERIOD_START, load_trips, load_weather
-from ridepulse.sources import run_folder
+from ridepulse.sources import TRIP_FILES, read_trips, run_folder
 
 
 def _daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,6 +130,24 @@ def zone_demand_group_test(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def zone_demand_anomalies(spark: SparkSession, base_dir: str, threshold: float = 4.0) -> DataFrame:
+    """Dates of the study period on which a zone's demand was unusual for the weekday."""
+    return anomalies.zone_demand_anomalies(load_trips(spark, base_dir), PERIOD_START.date(), PERIOD_END.date(), threshold)
+
+
+def trip_time_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Durations of all cleaned February trips, predicted by a model of January's.
+
+    The model is saved and read back, as a booking service would; the predictions are written.
+    """
+    folder = run_folder(spark, "trip_time_prediction")
+    january, february = (clean(read_trips(spark, base_dir, files=(name,))) for name in TRIP_FILES)
+    fit_trip_time(january).save(folder + "/model")
+    predicted = predict_trip_time(february, PipelineModel.load(folder + "/model"))
+    columns = ["request_datetime", "PULocationID", "DOLocationID", "trip_miles", "trip_time", "predicted_time"]
+    return write_and_read(predicted.select(*columns), folder + "/predictions")
+
+
 def zone_demand_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Pickup zones clustered by weekly demand shape (k-means fixed point)."""
     vectors = weekly_shape_vectors(load_trips(spark, base_dir), PERIOD_START, PERIOD_END)

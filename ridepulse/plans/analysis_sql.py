@@ -62,3 +62,25 @@ stats AS (
 )
 SELECT names.feature, COALESCE(n, 0)::BIGINT AS n, CASE WHEN sx > 0 AND sy > 0 THEN rho END AS rho
 FROM names LEFT JOIN stats ON names.feature = stats.feature"""
+
+ZONE_DEMAND_ANOMALIES_SQL = f"""WITH {TRIPS_CTE},
+counts AS (
+    SELECT PULocationID, CAST(request_datetime AS DATE) AS date, COUNT(*) AS trips FROM trips
+    WHERE PULocationID IS NOT NULL AND request_datetime >= TIMESTAMP '2024-01-01' AND request_datetime < TIMESTAMP '2024-03-01' GROUP BY 1, 2
+),
+days AS (
+    SELECT z.PULocationID, CAST(d AS DATE) AS date, COALESCE(c.trips, 0)::BIGINT AS trips
+    FROM (SELECT DISTINCT PULocationID FROM counts) z CROSS JOIN range(TIMESTAMP '2024-01-01', TIMESTAMP '2024-03-01', INTERVAL 1 DAY) r(d)
+    LEFT JOIN counts c ON c.PULocationID = z.PULocationID AND c.date = d
+),
+others AS (
+    SELECT a.*, b.trips AS other FROM days a JOIN days b
+    ON a.PULocationID = b.PULocationID AND isodow(a.date) = isodow(b.date) AND a.date != b.date
+),
+middle AS (SELECT PULocationID, date, ANY_VALUE(trips) AS trips, MEDIAN(other) AS expected FROM others GROUP BY 1, 2),
+spread AS (
+    SELECT o.PULocationID, o.date, GREATEST(1.4826 * MEDIAN(ABS(o.other - m.expected)), SQRT(ANY_VALUE(m.expected) + 1)) AS spread
+    FROM others o JOIN middle m USING (PULocationID, date) GROUP BY 1, 2
+)
+SELECT PULocationID, date, trips, expected, (trips - expected) / spread AS score, ABS((trips - expected) / spread) >= 4 AS unusual
+FROM middle JOIN spread USING (PULocationID, date)"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridepulse.operators import quality as Q
-from ridepulse.operators.versions import read_published
+from ridepulse.operators.writes import read_table
 from ridepulse.operators.weather import update_weather_table
 from ridepulse.plans.common import load_trips, load_weather, load_zones
 from ridepulse.sources import TRIP_FILES, run_folder, table_path
@@ -51,4 +51,4 @@ def weather_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     fetches = load_weather(spark, base_dir)
     table = run_folder(spark, "weather_latest") + "/weather"
     update_weather_table(fetches, table)
-    return read_published(spark, table).select(*fetches.columns)
+    return read_table(spark, table, fetches)

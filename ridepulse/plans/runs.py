@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from ridepulse.functions import month_start
 from ridepulse.operators import demand as D
 from ridepulse.operators import distributions as H
-from ridepulse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean, rejects
+from ridepulse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
 from ridepulse.operators.enrich import ENRICHED_COLUMNS, enrich_trips
-from ridepulse.operators.versions import publish, read_published
-from ridepulse.operators.writes import read_table, write_table
-from ridepulse.plans.common import load_trips, load_zones
+from ridepulse.operators.validation import split_valid_trips
+from ridepulse.operators.writes import read_table, replace_table, write_table
+from ridepulse.plans.common import PERIOD_END, PERIOD_START, load_trips, load_zones
 from ridepulse.plans.stats import daily_summary_run as _daily_summary
 from ridepulse.sources import TRIP_FILES, read_trip_file, run_folder, table_path
 
@@ -33,11 +33,11 @@ TRIP_COLUMNS = (
 )
 
 
-def _ingest_frame(df: DataFrame, name: str, columns: list[str], types: dict) -> DataFrame:
+def _ingest_frame(df: DataFrame, columns: list[str], types: dict) -> DataFrame:
     cols = [
         (F.col(c) if c in df.columns else F.lit(None)).cast(types[c]).alias(c) for c in columns
     ]
-    return df.select(*cols, F.lit(name).alias("source_file"), month_start(F.col("request_datetime")).alias("month_start"))
+    return df.select(*cols, month_start(F.col("request_datetime")).alias("month_start"))
 
 
 def ingest_trip_files(spark: SparkSession, files: dict[str, str], table: str) -> DataFrame:
@@ -56,12 +56,12 @@ def ingest_trip_files(spark: SparkSession, files: dict[str, str], table: str) ->
     types = {f.name: f.dataType for f in combined.schema.fields}
     known = [c for c in TRIP_COLUMNS if c in types]
     columns = known + [c for c in combined.columns if c not in known]
-    tagged = None
     for name, df in frames.items():
-        part = _ingest_frame(df, name, columns, types)
-        tagged = part if tagged is None else tagged.unionByName(part)
-    publish(tagged, table, ["source_file", "month_start"], parts=list(frames))
-    stored = read_published(spark, table)
+        # replaced as a whole, so months that a corrected file no longer has are gone
+        write_table(_ingest_frame(df, columns, types), f"{table}/source_file={name}", ["month_start"], replace=True)
+    # files loaded at other times may have other columns
+    stored = spark.read.option("mergeSchema", True).parquet(table)
+    stored = stored.withColumns({"source_file": F.col("source_file").cast("string"), "month_start": F.col("month_start").cast("date")})
     known = [c for c in TRIP_COLUMNS if c in stored.columns]
     extra = [c for c in stored.columns if c not in known and c not in ("source_file", "month_start")]
     return stored.select(*known, *extra, "source_file", "month_start")
@@ -73,21 +73,19 @@ def trip_file_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return ingest_trip_files(spark, files, run_folder(spark, "trip_file_ingest") + "/trips")
 
 
-def write_enriched(trips: DataFrame, zones: DataFrame, table: str) -> DataFrame:
-    """Write the enriched trip table (calendar, duration, zone columns).
+def write_enriched(trips: DataFrame, zones: DataFrame, name: str, folder: str) -> DataFrame:
+    """Write the enriched trip table (calendar, duration, zone columns) as the view ``name``.
 
-    The table is partitioned by request date, so later reads of a few days
-    skip the rest; a rerun replaces the whole table.
+    It is partitioned by request date, so later reads of a few days skip the rest; a rerun
+    replaces the whole table.
     """
-    enriched = enrich_trips(trips, zones).select(*ENRICHED_COLUMNS)
-    publish(enriched, table, ["date"])
-    return read_published(trips.sparkSession, table)
+    return replace_table(enrich_trips(trips, zones).select(*ENRICHED_COLUMNS), name, folder, ["date"])
 
 
 def trip_enrichment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar features, whole-minute duration and pickup zone on every trip, written."""
     folder = run_folder(spark, "trip_enrichment")
-    return write_enriched(load_trips(spark, base_dir), load_zones(spark, base_dir), folder + "/enriched")
+    return write_enriched(load_trips(spark, base_dir), load_zones(spark, base_dir), "enriched_trips", folder)
 
 
 PROFILES = (
@@ -157,25 +155,29 @@ def daily_summary_run(spark: SparkSession, base_dir: str) -> DataFrame:
     return _daily_summary(spark, base_dir)
 
 
-def clean_trip_tables(enriched: DataFrame, clean_table: str, reject_table: str,
-                      rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Write the cleaned trips and the rejected trips with their first failed rule.
+def clean_trip_tables(enriched: DataFrame, name: str, folder: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Write all trips once, by the first rule that they fail, and return the cleaned ones.
 
-    Both tables are partitioned by request date when the input has a
-    ``date`` column.  A rerun replaces both as a whole, so together they
-    always hold the rows of its input.
+    The view ``name`` holds every trip with its ``reject_reason``, which is 'none' for cleaned
+    trips.  It is partitioned by that and, if the input has a ``date``, by request date.
     """
-    by_date = ["date"] if "date" in enriched.columns else []
-    publish(clean(enriched, rules), clean_table, by_date)
-    publish(rejects(enriched, rules), reject_table, by_date)
-    return read_published(enriched.sparkSession, clean_table)
+    judged = enriched.withColumn("reject_reason", F.coalesce(rules.reject_reason(), F.lit("none")))
+    table = replace_table(judged, name, folder, ["reject_reason", *(["date"] if "date" in enriched.columns else [])])
+    return table.where("reject_reason = 'none'").select(*enriched.columns)
 
 
 def outlier_cleaning_run(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Enriched trips cleaned of distance, duration and fare outliers, with rejects kept."""
     folder = run_folder(spark, "outlier_cleaning_run")
     enriched = enrich_trips(load_trips(spark, base_dir), load_zones(spark, base_dir)).select(*ENRICHED_COLUMNS)
-    return clean_trip_tables(enriched, folder + "/clean", folder + "/rejects", rules)
+    return clean_trip_tables(enriched, "judged_trips", folder, rules)
+
+
+def trip_validation_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records with missing, impossible or contradictory values set aside and counted per file and rule."""
+    trips = load_trips(spark, base_dir, source_column="source_file")
+    table = run_folder(spark, "trip_validation_run") + "/trips"
+    return split_valid_trips(trips, load_zones(spark, base_dir), PERIOD_START, PERIOD_END, table, TRIP_FILES)
 
 
 def select_features(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -77,3 +77,20 @@ FROM (
     SELECT *, row_number() OVER (PARTITION BY station_id, observed_at ORDER BY retrieved_at DESC) AS rn
     FROM weather_hourly
 ) WHERE rn = 1"""
+
+_RULES = {
+    "request_time": "COALESCE(request_datetime < TIMESTAMP '2024-01-01' OR request_datetime >= TIMESTAMP '2024-03-01', TRUE)",
+    "pickup_zone": "PULocationID IS NULL OR NOT EXISTS (SELECT 1 FROM zone_lookup z WHERE z.LocationID = t.PULocationID)",
+    "distance": "trip_miles IS NULL OR CAST(trip_miles AS VARCHAR) ILIKE '%nan' OR trip_miles < 0",
+    "time_order": "COALESCE(request_datetime > pickup_datetime, FALSE) OR COALESCE(pickup_datetime > dropoff_datetime, FALSE)",
+    "duration": "ABS(date_diff('microsecond', pickup_datetime, dropoff_datetime) - CAST(trip_time AS BIGINT) * 1000000) >= 1000000",
+}
+
+TRIP_VALIDATION_RUN_SQL = f"""WITH files AS (
+    SELECT 'trips_jan' AS source_file, * FROM trips_jan UNION ALL BY NAME SELECT 'trips_feb' AS source_file, * FROM trips_feb
+),
+checked AS (SELECT source_file, {", ".join(f'({fails}) AS "{rule}"' for rule, fails in _RULES.items())} FROM files t),
+judged AS (SELECT *, {" OR ".join(f'"{rule}"' for rule in _RULES)} AS "any" FROM checked)
+{" UNION ALL ".join(
+    f'''SELECT source_file, '{rule}' AS rule, COUNT(*)::BIGINT AS rows, COUNT(*) FILTER ("{rule}")::BIGINT AS failed FROM judged GROUP BY 1'''
+    for rule in [*_RULES, "any"])}"""

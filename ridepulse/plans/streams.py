@@ -9,8 +9,10 @@ checkpoint and table folders are arguments of the reusable functions in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridepulse.operators.versions import read_published
+from ridepulse.operators.writes import read_table
+from ridepulse.functions import calendar_date
 from ridepulse.plans.common import load_zones
 from ridepulse.sources import run_folder
 from ridepulse.streaming import jobs as J
@@ -48,18 +50,28 @@ def stream_trip_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_zone_hourly_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running hourly pickup counts per zone from the trip stream."""
-    folder = run_folder(spark, "stream_zone_hourly_demand")
-    counts = J.hourly_zone_counts(trip_stream(spark, base_dir))
-    J.run_to_end(J.rewrite_table_each_batch(counts, folder + "/counts", folder + "/checkpoint"))
-    return spark.read.parquet(folder + "/counts")
+    return update_zone_hours(spark, base_dir, run_folder(spark, "stream_zone_hourly_demand"))
+
+
+def update_zone_hours(spark: SparkSession, landing: str, folder: str) -> DataFrame:
+    """Add newly landed trips to ``folder``/counts, which is partitioned by date; resumable."""
+    counts = J.hourly_zone_counts(trip_stream(spark, landing))
+    by_date = calendar_date("window_start")
+    J.run_to_end(J.update_counts(counts, by_date, folder + "/counts", folder + "/checkpoint"))
+    return read_table(spark, folder + "/counts", counts)
 
 
 def stream_borough_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running trip totals per pickup borough from the trip stream."""
-    folder = run_folder(spark, "stream_borough_totals")
-    totals = J.borough_totals(trip_stream(spark, base_dir), load_zones(spark, base_dir))
-    J.run_to_end(J.rewrite_table_each_batch(totals, folder + "/totals", folder + "/checkpoint"))
-    return spark.read.parquet(folder + "/totals")
+    return update_borough_totals(spark, base_dir, load_zones(spark, base_dir), run_folder(spark, "stream_borough_totals"))
+
+
+def update_borough_totals(spark: SparkSession, landing: str, zones: DataFrame, folder: str) -> DataFrame:
+    """Add newly landed trips to ``folder``/totals; resumable."""
+    totals = J.borough_totals(trip_stream(spark, landing), zones)
+    part = F.pmod(F.hash("Borough"), F.lit(8))  # so that a change rewrites some boroughs only
+    J.run_to_end(J.update_counts(totals, part, folder + "/totals", folder + "/checkpoint"))
+    return read_table(spark, folder + "/totals", totals)
 
 
 def stream_trip_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -72,8 +84,9 @@ def stream_trip_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def update_weather_from_stream(spark: SparkSession, landing: str, folder: str) -> DataFrame:
     """Merge newly landed fetches into ``folder``/weather; resumable via ``folder``/checkpoint."""
-    J.run_to_end(J.merge_weather_batches(weather_stream(spark, landing), folder + "/weather", folder + "/checkpoint"))
-    return read_published(spark, folder + "/weather")
+    fetches = weather_stream(spark, landing)
+    J.run_to_end(J.merge_weather_batches(fetches, folder + "/weather", folder + "/checkpoint"))
+    return read_table(spark, folder + "/weather", fetches)
 
 
 def stream_weather_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,22 +6,23 @@ Sinks:
 
 * append-only tables use Spark's Parquet file sink, whose commit log makes
   every micro-batch land exactly once;
-* running aggregates keep their totals in Spark's state store and rewrite
-  the result table from it after each micro-batch (complete output mode),
-  which is idempotent when a batch is replayed after a failure.
+* running aggregates keep their totals in Spark's state store and merge those
+  that a micro-batch changed into the result table (update output mode), which
+  is idempotent when a batch is replayed after a failure.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ridepulse.operators.joins import small_side
 from ridepulse.operators.weather import update_weather_table
+from ridepulse.operators.writes import merge_partitions
 
 
 def run_to_end(query: StreamingQuery) -> None:
@@ -43,13 +44,24 @@ def append_to_table(stream: DataFrame, table: str, checkpoint: str, partition_by
     return writer.start(table)
 
 
-def rewrite_table_each_batch(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep ``table`` equal to the full current result of a stateful aggregate."""
+def update_counts(counts: DataFrame, partition: Column, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep ``table`` equal to running counts, whose last column is the count.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+    Each batch brings the changed counts only, and rewrites only the values of ``partition``
+    that they belong to.  Counts never fall, so of an old and a new one the greater stays, and
+    a batch replayed after a failure changes nothing.
+    """
+    *keys, count = counts.columns
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "part").agg(F.max(count).alias(count)).select(*keys, count, "part")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.withColumn("part", partition).persist()  # read twice
+        merge_partitions(changed, table, "part", newest)
+        changed.unpersist()
 
-    writer = stream.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

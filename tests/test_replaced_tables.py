@@ -2,11 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridepulse.operators.cleaning import CleaningRules
-from ridepulse.operators.versions import publish, read_published
 from ridepulse.operators.weather import update_weather_table
+from ridepulse.operators.writes import replace_table
 from ridepulse.plans import runs
 from ridepulse.plans.streams import update_weather_from_stream
 
@@ -33,18 +34,17 @@ def test_corrected_file_without_a_month_leaves_no_old_rows(spark, tmp_path):
 def test_cleaning_again_with_other_limits_splits_the_input_anew(spark, tmp_path):
     rows = spark.createDataFrame([trip(1, 5.0), trip(2, 20.0)], TRIP)
     rows = rows.withColumn("date", F.to_date("request_datetime")).withColumn("trip_duration", F.lit(10))
-    kept, dropped = str(tmp_path / "clean"), str(tmp_path / "rejects")
     for limit, expected in ((50.0, (2, 0)), (10.0, (1, 1)), (50.0, (2, 0))):
-        runs.clean_trip_tables(rows, kept, dropped, CleaningRules(max_miles=limit))
-        assert (read_published(spark, kept).count(), read_published(spark, dropped).count()) == expected
+        kept = runs.clean_trip_tables(rows, "cleaned_again", str(tmp_path), CleaningRules(max_miles=limit))
+        assert (kept.count(), spark.table("cleaned_again").where("reject_reason != 'none'").count()) == expected
 
 
 def test_unfinished_write_is_not_seen(spark, tmp_path):
-    table = str(tmp_path / "table")
-    assert read_published(spark, table) is None
-    publish(spark.range(3), table)
-    spark.range(9).write.parquet(f"{table}/data/stopped")
-    assert read_published(spark, table).count() == 3
+    assert replace_table(spark.range(3), "numbers", str(tmp_path)).count() == 3
+    broken = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stopped")).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, "numbers", str(tmp_path))
+    assert spark.table("numbers").count() == 3
 
 
 def fetch(spark, day, fetched, degrees):
@@ -57,9 +57,9 @@ def test_weather_table_keeps_the_newest_fetch(spark, tmp_path):
     batches = [fetch(spark, 1, 5, 5.0), fetch(spark, 1, 4, 4.0), fetch(spark, None, 1, 1.0), fetch(spark, 1, 5, 5.0).limit(0)]
     for batch in batches:
         update_weather_table(batch, table)
-    assert sorted(r.temperature_c for r in read_published(spark, table).collect()) == [1.0, 5.0]
+    assert sorted(r.temperature_c for r in spark.read.parquet(table).collect()) == [1.0, 5.0]
     update_weather_table(fetch(spark, 1, 6, None), table)
-    assert {r.temperature_c for r in read_published(spark, table).collect()} == {1.0, None}
+    assert {r.temperature_c for r in spark.read.parquet(table).collect()} == {1.0, None}
 
 
 def test_weather_stream_resumes_and_ignores_an_older_fetch(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -13,7 +14,6 @@ from ridepulse.operators.cleaning import CleaningRules
 from ridepulse.plans import demand, quality, runs, streams
 from ridepulse.plans.common import load_trips, load_zones
 from ridepulse.operators.enrich import ENRICHED_COLUMNS, enrich_trips
-from ridepulse.operators.versions import read_published
 from ridepulse.sources import TripSchemaError, table_path
 from ridepulse.streaming import jobs as J
 from ridepulse.streaming.sources import trip_stream
@@ -43,14 +43,13 @@ def test_ingest_rejects_bad_file_before_writing(spark, sf001):
 def test_cleaning_split_is_complete(spark, odd):
     folder = tempfile.mkdtemp(prefix="clean-")
     enriched = enrich_trips(load_trips(spark, odd), load_zones(spark, odd)).select(*ENRICHED_COLUMNS)
-    cleaned = runs.clean_trip_tables(enriched, folder + "/clean", folder + "/rejects")
-    rejected = read_published(spark, folder + "/rejects")
-    assert cleaned.count() + rejected.count() == enriched.count()
-    assert set(r.reject_reason for r in rejected.select("reject_reason").distinct().collect()) <= {"distance", "duration", "fare"}
-    again = runs.clean_trip_tables(cleaned, folder + "/clean2", folder + "/rejects2")
-    assert again.count() == cleaned.count()
-    assert read_published(spark, folder + "/rejects2").count() == 0
-    strict = runs.clean_trip_tables(enriched, folder + "/c3", folder + "/r3", CleaningRules(max_miles=10.0))
+    cleaned = runs.clean_trip_tables(enriched, "split", folder)
+    reasons = {r.reject_reason: r["count"] for r in spark.table("split").groupBy("reject_reason").count().collect()}
+    assert sum(reasons.values()) == enriched.count() and reasons["none"] == cleaned.count()
+    assert set(reasons) <= {"none", "distance", "duration", "fare"}
+    again = runs.clean_trip_tables(cleaned, "split_again", folder)
+    assert again.count() == cleaned.count() == spark.table("split_again").count()
+    strict = runs.clean_trip_tables(enriched, "strict", folder, CleaningRules(max_miles=10.0))
     assert strict.agg(F.max("trip_miles")).first()[0] < 10.0
 
 
@@ -102,11 +101,30 @@ def test_stream_totals_restart_keeps_totals(spark, odd):
     folder = tempfile.mkdtemp(prefix="totals-")
 
     def run():
-        totals = J.borough_totals(trip_stream(spark, odd), load_zones(spark, odd))
-        J.run_to_end(J.rewrite_table_each_batch(totals, folder + "/totals", folder + "/checkpoint"))
-        return {r.Borough: r.trips for r in spark.read.parquet(folder + "/totals").collect()}
+        return {r.Borough: r.trips for r in streams.update_borough_totals(spark, odd, load_zones(spark, odd), folder).collect()}
 
     first = run()
-    assert run() == first
-    batch = {r.Borough: r.trips for r in demand.borough_demand(spark, odd).collect()}
-    assert first == batch
+    assert run() == first == {r.Borough: r.trips for r in demand.borough_demand(spark, odd).collect()}
+
+
+def test_small_batch_rewrites_only_its_dates(spark, tmp_path):
+    landing, folder = str(tmp_path), str(tmp_path / "run")
+    schema = "request_datetime timestamp_ntz, PULocationID long, trip_miles double, trip_time long, base_passenger_fare double"
+
+    def land(*days):
+        rows = spark.createDataFrame([(dt.datetime(2024, 1, day, 5), 7, 1.0, 60, 9.0) for day in days], schema)
+        rows.write.mode("append").parquet(landing + "/trips_jan.parquet")
+
+    def run():
+        return {r.window_start.day: r.trips for r in streams.update_zone_hours(spark, landing, folder).collect()}
+
+    def files():
+        return {f.parent.name: f.name for f in (tmp_path / "run/counts").glob("part=*/*.parquet")}
+
+    spark.createDataFrame([], schema).write.parquet(landing + "/trips_feb.parquet")
+    land(1, 1, 2)
+    assert run() == {1: 2, 2: 1}
+    before = files()
+    land(2, 3)
+    assert run() == {1: 2, 2: 2, 3: 1} == run()
+    assert {day for day, name in files().items() if before.get(day) != name} == {"part=2024-01-02", "part=2024-01-03"}

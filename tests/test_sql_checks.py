@@ -9,6 +9,8 @@ from ridepulse.plans import (
     analysis_sql,
     distributions,
     distributions_sql,
+    fleet,
+    fleet_sql,
     quality,
     quality_sql,
     runs,
@@ -44,9 +46,15 @@ CASES = [
     (distributions.pair_grid, distributions_sql.PAIR_GRID_SQL),
     (distributions.zone_density, distributions_sql.ZONE_DENSITY_SQL),
     (weather.borough_hourly_weather_demand, weather_sql.BOROUGH_HOURLY_WEATHER_DEMAND_SQL),
+    (weather.demand_feature_build, weather_sql.DEMAND_FEATURE_BUILD_SQL),
+    (fleet.trips_under_way, fleet_sql.TRIPS_UNDER_WAY_SQL),
+    (fleet.zone_vehicle_balance, fleet_sql.ZONE_VEHICLE_BALANCE_SQL),
+    (analysis.zone_demand_anomalies, analysis_sql.ZONE_DEMAND_ANOMALIES_SQL),
     (analysis.seasonal_naive_forecast, analysis_sql.SEASONAL_NAIVE_FORECAST_SQL),
     (analysis.forecast_backtest, analysis_sql.FORECAST_BACKTEST_SQL),
     (analysis.demand_feature_correlation, analysis_sql.DEMAND_FEATURE_CORRELATION_SQL),
+    (runs.select_features, runs_sql.SELECT_FEATURES_SQL),
+    (runs.trip_validation_run, runs_sql.TRIP_VALIDATION_RUN_SQL),
     (runs.trip_enrichment, runs_sql.TRIP_ENRICHMENT_SQL),
     (runs.outlier_cleaning_run, runs_sql.OUTLIER_CLEANING_RUN_SQL),
     (runs.demand_profile_run, runs_sql.DEMAND_PROFILE_RUN_SQL),
