@@ -10,13 +10,18 @@ included.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridepulse.functions import equal_width_bin, missing_as_null
 from ridepulse.functions.binning import bin_edges
+from ridepulse.operators.joins import small_side
+from ridepulse.operators.writes import write_and_read
+from ridepulse.sources.locations import run_folder
 
 
 def _masked(value: Column, keep: Column | None) -> Column:
@@ -150,6 +155,33 @@ def pair_grid(
     )
 
 
+# weighted values whose kernels one task adds up at a time
+PIECE_VALUES = 50_000
+
+
+def _kernel_sums(points: int):
+    """Each curve's kernel sums over the values of one task, which come curve by curve."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = np.arange(points)
+        for batch in batches:
+            curve = batch.column("curve").to_numpy()
+            first = np.flatnonzero(np.concatenate([[True], curve[1:] != curve[:-1]])) if len(curve) else []
+            u, d, w = (batch.column(c).to_numpy() for c in ("u", "d", "w"))
+            sums = []
+            for start, end in zip(first, [*first[1:], len(curve)]):
+                total = np.zeros(points)
+                for at in range(start, end, 2000):  # a matrix of values and points that fits the cache
+                    part = slice(at, min(at + 2000, end))
+                    total += w[part] @ np.exp(-0.5 * (u[part, None] + steps * d[part, None]) ** 2)
+                sums.append(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(curve[first], pa.int64()), pa.array(sums, pa.list_(pa.float64()))], ["curve", "sums"]
+            )
+
+    return run
+
+
 def zone_density(
     df: DataFrame,
     by: str = "Zone",
@@ -165,70 +197,48 @@ def zone_density(
     the number of rows with a group.  Groups with n < 2 or s = 0 give no
     curve.
 
-    The work is first reduced to distinct (group, measure, value) with a
-    weight, so a hot group costs its distinct values, not its rows.  Every
-    value then adds to every grid point of its curve: one sum per point, all
-    taken in the same aggregate, so no row is multiplied.
+    Trips are first reduced to distinct (group, measure, value) with a weight,
+    so a hot group costs its distinct values, not its rows.  These are dealt
+    out in pieces of bounded size; each task adds up the kernels of its pieces
+    as matrices, and the sums of a curve's pieces are added at the end.
     """
-    from ridepulse.sources.locations import shared_folder
-
-    rows_tag = "__rows__"
     keyed = df.where(F.col(by).isNotNull())
-    entries = [F.struct(F.lit(rows_tag).alias("measure"), F.lit(0.0).alias("v"))]
-    entries += [F.struct(F.lit(m).alias("measure"), missing_as_null(F.col(m)).alias("v")) for m in measures]
-    long = keyed.select(by, F.explode(F.array(*entries)).alias("e")).select(by, "e.measure", "e.v").where(
-        F.col("v").isNotNull()
-    )
-    # one pass over the trips: weighted distinct values per group and measure, plus
-    # the row count N under a tag; checkpointed to the shared folder because every
-    # later step reads it, so the trips are never scanned again
-    shared_folder(df.sparkSession)
-    reduced = long.groupBy(by, "measure", "v").agg(F.count(F.lit(1)).alias("w")).checkpoint(eager=True)
-    total = float(reduced.where(F.col("measure") == rows_tag).agg(F.sum("w")).first()[0] or 0)
-    weights = reduced.where(F.col("measure") != rows_tag)
-    stats = (
-        weights.groupBy(by, "measure")
-        .agg(
-            F.sum("w").alias("n"),
-            F.sum(F.col("w") * F.col("v")).alias("sx"),
-            F.min("v").alias("vmin"),
-            F.max("v").alias("vmax"),
-        )
+    entries = [F.struct(F.lit(m).alias("measure"), missing_as_null(F.col(m)).alias("v")) for m in measures]
+    # every row counts towards N, also one without any measure
+    entries.append(F.struct(F.lit(None).cast("string").alias("measure"), F.lit(0.0).alias("v")))
+    values = keyed.select(by, F.explode(F.array(*entries)).alias("e")).select(by, "e.*").where("v IS NOT NULL")
+    # stored, because every later step reads it: the trips are scanned once
+    weights = write_and_read(values.groupBy(by, "measure", "v").agg(F.count(F.lit(1)).alias("w")), run_folder(df.sparkSession, "density_weights"))
+    total = float(weights.where("measure IS NULL").agg(F.sum("w")).first()[0] or 0)
+    weights = weights.where("measure IS NOT NULL")
+    own = [by, "measure"]
+    stats = weights.groupBy(*own).agg(
+        F.sum("w").alias("n"), F.count("v").alias("distinct"), (F.sum(F.col("w") * F.col("v")) / F.sum("w")).alias("mean"),
+        F.min("v").alias("low"), F.max("v").alias("high"),
     )
-    # sample variance from a second pass over the (small) weighted values, for accuracy
-    mean = stats.select(by, "measure", (F.col("sx") / F.col("n")).alias("mu"))
-    # stats, mean and params hold one row per group and measure: groups come
-    # from the zone lookup, so these sides are bounded by the lookup's size
-    var = (
-        weights.join(F.broadcast(mean), [by, "measure"])
-        .groupBy(by, "measure")
-        .agg(F.sum(F.col("w") * (F.col("v") - F.col("mu")) ** 2).alias("ss"))
+    # the variance from a second pass over the weighted values, for accuracy
+    squares = weights.join(small_side(stats.select(*own, "mean")), own).groupBy(*own).agg(
+        F.sum(F.col("w") * (F.col("v") - F.col("mean")) ** 2).alias("squares")
     )
-    params = (
-        stats.join(var, [by, "measure"])
-        .withColumn("s", F.when(F.col("n") > 1, F.sqrt(F.col("ss") / (F.col("n") - 1))))
-        .where((F.col("n") >= 2) & (F.col("s") > 0))
-        .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-        .withColumn("a", F.col("vmin") - F.lit(cut) * F.col("h"))
-        .withColumn("b", F.col("vmax") + F.lit(cut) * F.col("h"))
-        .withColumn("step", (F.col("b") - F.col("a")) / F.lit(points - 1))
-        .select(by, "measure", "h", "a", "step")
+    h = F.sqrt(F.col("squares") / (F.col("n") - 1)) * F.pow("n", F.lit(-0.2))
+    curves = stats.join(squares, own).where("n >= 2 AND squares > 0").withColumn("h", h).withColumn("a", F.col("low") - cut * F.col("h"))
+    curves = curves.select(
+        *own, F.xxhash64(*own).alias("curve"), "h", "a", ((F.col("high") + cut * F.col("h") - F.col("a")) / (points - 1)).alias("step"),
+        F.ceil(F.col("distinct") / PIECE_VALUES).alias("pieces"),
     )
+    curves = write_and_read(curves, run_folder(df.sparkSession, "density_curves"))
     # u is the first grid point's distance from the value and d the step, both in bandwidths
-    scaled = weights.join(F.broadcast(params), [by, "measure"]).select(
-        by, "measure", "h", "a", "step", "w",
+    scaled = weights.join(small_side(curves), own).select(
+        "curve", F.pmod(F.xxhash64("v"), "pieces").alias("piece"), F.col("w").cast("double").alias("w"),
         ((F.col("a") - F.col("v")) / F.col("h")).alias("u"), (F.col("step") / F.col("h")).alias("d"),
     )
-    sums = [F.expr(f"sum(w * exp(-0.5D * (u + {i} * d) * (u + {i} * d)))") for i in range(points)]
-    curves = scaled.groupBy(by, "measure", "h", "a", "step").agg(F.array(*sums).alias("sums"))
-    grid = curves.select(by, "measure", "h", "a", "step", F.posexplode("sums").alias("grid_index", "k"))
-    norm = F.lit(1.0 / math.sqrt(2.0 * math.pi))
-    return (
-        grid.select(
-            by,
-            "measure",
-            F.col("grid_index").cast("int").alias("grid_index"),
-            (F.col("a") + F.col("grid_index").cast("double") * F.col("step")).alias("x"),
-            (F.col("k") * norm / (F.lit(total) * F.col("h"))).alias("density"),
-        )
+    dealt = scaled.repartition("curve", "piece").sortWithinPartitions("curve").drop("piece")
+    sums = dealt.mapInArrow(_kernel_sums(points), "curve long, sums array<double>")
+    sums = sums.select("curve", F.posexplode("sums").alias("grid_index", "k")).groupBy("curve", "grid_index").agg(F.sum("k").alias("k"))
+    return sums.join(small_side(curves), "curve").select(
+        by,
+        "measure",
+        "grid_index",
+        (F.col("a") + F.col("grid_index") * F.col("step")).alias("x"),
+        (F.col("k") / (math.sqrt(2.0 * math.pi) * total * F.col("h"))).alias("density"),
     )
