@@ -128,6 +128,19 @@ def _dealt(edges: np.ndarray):
     return run
 
 
+def _largest(limits: np.ndarray):
+    """The largest id of each range in a batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = np.sort(batch.column("doc_id").to_numpy())
+            part = np.searchsorted(limits, ids.astype(np.float64))
+            last = np.flatnonzero(np.diff(part, append=len(limits) + 1))
+            yield pa.RecordBatch.from_arrays([pa.array(part[last]), pa.array(ids[last])], ["range", "doc_id"])
+
+    return run
+
+
 _RESULT = (
     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
     "near_edited double, near_next double"
@@ -172,10 +185,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    # quantiles are ids that occur; each is the largest of its range
-    edges = rows.approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.2 / ranges)
-    top = rows.agg(F.max("doc_id")).first()[0]
-    edges = np.unique(np.array([*edges, *([top] if top is not None else [])]).astype(np.int64))
+    # quantiles are floating-point numbers, which can't tell large ids apart, so each range
+    # between them is then named by the largest id in it
+    limits = np.unique(rows.approxQuantile("doc_id", [k / ranges for k in range(1, ranges)], 0.2 / ranges))
+    largest = rows.select("doc_id").mapInArrow(_largest(limits), "range long, doc_id long")
+    edges = np.array(sorted(row[1] for row in largest.groupBy("range").agg(F.max("doc_id")).collect()), np.int64)
     if not len(edges):
         return docs.sparkSession.createDataFrame([], _RESULT)
     dealt = rows.mapInArrow(_dealt(edges), "doc_id long, text string, group long, copy boolean")

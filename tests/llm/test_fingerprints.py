@@ -49,6 +49,17 @@ def test_matches_brute_force_order(spark):
     assert np.mean([r.near_edited for r in long]) > 0.25 and np.mean([r.near_next for r in long]) < 0.05
 
 
+def test_ids_that_floating_point_numbers_cannot_tell_apart(spark):
+    ids = [2**63 - 1 - k for k in range(40)] + [-(2**63) + k for k in range(40)] + [2**53 + k for k in range(40)]
+    texts = {i: f"text {k} of {i}" for k, i in enumerate(ids)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.edited_sha256 for r in fingerprints(docs.repartition(3)).collect()}
+    ordered = sorted(ids, reverse=True)
+    for i, after in zip(ordered, ordered[1:] + ordered[:1]):
+        assert found.pop(i) == hashlib.sha256(with_next(texts[i], texts[after]).encode()).hexdigest()
+    assert not found
+
+
 def test_one_row_and_none(spark):
     one = fingerprints(spark.createDataFrame([(7, "alone")], "doc_id long, text string")).collect()
     assert [(r.doc_id, r.near_next) for r in one] == [(7, 1.0)]
