@@ -4,9 +4,10 @@
    Documents without any shingle of any notice end here: no window of theirs could have a
    smallest hash in common with a notice.
 2. For each notice length, windows half as long again slide over the document by half a
-   length, so one window holds any occurrence whole.  Such a window and the notice have a
-   Jaccard similarity of 0.66 or more; each of ``BANDS`` hash functions then gives both the
-   same smallest hash with that probability, and all fail for 1 in 5,000 at most.
+   length, so one window holds any occurrence whole.  The least similarity of such a window
+   and the notice follows from the share asked for (0.47 for 80%).  Each hash function gives
+   both the same smallest hash with that probability; there are so many that all fail for 1 in
+   5,000 at most.
 3. Where a band agrees, the share of the notice's shingles inside the window decides.
 4. Notices of related licenses differ in a word or two, so several may match the same words.
    Those words count for the license with the highest share.
@@ -17,11 +18,13 @@ texts have no match; a document gives one row per license that it names.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-BANDS = 8
+MISSED = 1 / 5000  # of the occurrences that have just the share asked for
 
 # opening words and short notices of common licenses, as their owners publish them
 NOTICES = {
@@ -105,13 +108,19 @@ def with_shingles(rows: DataFrame, text_col: str, output_col: str) -> DataFrame:
     return split.select(*kept, run.alias(output_col))
 
 
-def _bands(hashes: Column) -> Column:
+def hash_functions(percent: int) -> int:
+    """How many it takes to find notices of which a window half as long again holds ``percent``."""
+    similarity = percent / (250 - percent)
+    return math.ceil(math.log(MISSED) / math.log(1 - similarity))
+
+
+def _bands(hashes: Column, number: int) -> Column:
     """The smallest hash under each of the hash functions."""
 
     def smallest(seed: int) -> Column:
         return F.array_min(F.transform(hashes, lambda h: F.xxhash64(h, F.lit(seed))))
 
-    return F.array(*map(smallest, range(BANDS)))
+    return F.array(*map(smallest, range(number)))
 
 
 def scan_licenses(
@@ -122,6 +131,7 @@ def scan_licenses(
     ``templates`` has ``license`` and ``text``; ``containment`` is the best share of a
     notice's shingles, ``word`` the place where its window begins.
     """
+    number = hash_functions(percent)
     known = with_shingles(templates.select("license", "text"), "text", "notice").where("size(notice) > 0")
     known = known.withColumn("length", F.size("notice"))
     told = known.agg(
@@ -141,9 +151,9 @@ def scan_licenses(
     windows = (
         sized.select("doc_id", "length", F.explode(cut).alias("cut"))
         .select("doc_id", "length", "cut.*")
-        .select("doc_id", "length", "word", "window", F.posexplode(_bands(F.col("window"))).alias("band", "low"))
+        .select("doc_id", "length", "word", "window", F.posexplode(_bands(F.col("window"), number)).alias("band", "low"))
     )
-    bands = known.select("license", "notice", "length", F.posexplode(_bands(F.col("notice"))).alias("band", "low"))
+    bands = known.select("license", "notice", "length", F.posexplode(_bands(F.col("notice"), number)).alias("band", "low"))
     share = F.size(F.array_intersect("notice", "window")) / F.size(F.array_distinct("notice"))
     told_at = F.filter(F.sequence(F.lit(0), F.size("window") - 1), lambda i: F.array_contains("notice", F.get("window", i)))
     matches = (

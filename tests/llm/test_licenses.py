@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ridepulse.llm.licenses import NOTICES, notices, scan_licenses
+from ridepulse.llm.licenses import NOTICES, hash_functions, notices, scan_licenses
 
 
 def test_finds_every_notice_in_any_place(spark):
@@ -48,3 +48,9 @@ def test_no_documents_or_no_notices(spark):
     assert [tuple(r)[:3] for r in scan_licenses(docs, notices(spark)).collect()] == [(1, "MIT", 1.0)]
     assert scan_licenses(docs.limit(0), notices(spark)).count() == 0
     assert scan_licenses(docs, notices(spark).limit(0)).count() == 0
+
+
+def test_more_hash_functions_for_a_lower_share():
+    for percent in (50, 80, 100):
+        missed = (1 - percent / (250 - percent)) ** hash_functions(percent)
+        assert missed <= 1 / 5000 < missed ** 0.8
