@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridepulse.functions import ntz
+from ridepulse.functions import missing_as_null, ntz
 from ridepulse.operators.demand import hours_of, in_period, zone_hour_counts
 
 WEEK = _dt.timedelta(days=7)
@@ -89,8 +89,9 @@ def poisson_median(lam: F.Column) -> F.Column:
 
 def wet_hours(weather_latest: DataFrame) -> DataFrame:
     """Hours whose previous hour had precipitation or snow at any station."""
+    none = F.lit(0.0)
     prev = weather_latest.groupBy("observed_at").agg(
-        (F.max(F.coalesce("precipitation_mm", F.lit(0.0)) + F.coalesce("snowfall_cm", F.lit(0.0))) > 0).alias("wet")
+        (F.max(F.coalesce(missing_as_null("precipitation_mm"), none) + F.coalesce(missing_as_null("snowfall_cm"), none)) > 0).alias("wet")
     )
     return prev.select((F.col("observed_at") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"), "wet")
 
