@@ -1,9 +1,13 @@
 import hashlib
 import re
 
+import duckdb
 from pyspark.sql import functions as F
 
+from ridepulse.llm import queries
 from ridepulse.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 ROWS = [
     (5, "a  b\tc"), (3, "a b c"), (9, "a b c"), (4, None), (2, ""), (8, " "), (7, "é x"), (6, "é x"),
@@ -43,3 +47,10 @@ def test_dropping_keeps_columns_and_one_of_repeated_rows(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_stored_documents_match_sql(spark):
+    base = data_dir("sf0.01")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{base}/documents.parquet')")
+    assert_same_rows(queries.exact_duplicates(spark, base), con.execute(queries.EXACT_DUPLICATES_SQL).df())
