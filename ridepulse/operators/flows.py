@@ -8,10 +8,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridepulse.functions import hour_of_day, is_weekend, missing_as_null, month_start
+from ridepulse.functions import day_index, hour_of_day, is_weekend, missing_as_null, month_start
 from ridepulse.operators.cleaning import DEFAULT_RULES, CleaningRules
 from ridepulse.operators.demand import in_period
 from ridepulse.operators.joins import small_side
+from ridepulse.operators.stats import group_quantiles
 
 
 def borough_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -102,3 +103,37 @@ def zone_share_shift(trips: DataFrame, first: tuple[_dt.datetime, _dt.datetime],
         F.try_divide(F.col("first_trips"), F.sum("first_trips").over(whole)).alias("first_share"),
         F.try_divide(F.col("second_trips"), F.sum("second_trips").over(whole)).alias("second_share"),
     ).withColumn("share_change", F.col("second_share") - F.col("first_share"))
+
+
+def zone_speeds(trips: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Exact median speed of cleaned trips per pickup zone, weekday and hour.
+
+    A trip of zero miles has speed 0 and counts; one without duration doesn't.
+    """
+    t = F.col("request_datetime")
+    kept = trips.where(rules.all_ok() & (F.col("trip_time") > 0) & t.isNotNull() & F.col("PULocationID").isNotNull())
+    speeds = kept.select(
+        "PULocationID",
+        day_index(t).cast("int").alias("day_index"),
+        hour_of_day(t).cast("int").alias("hour"),
+        (F.col("trip_miles") * 3600 / F.col("trip_time")).alias("speed_mph"),
+    )
+    return group_quantiles(speeds, ["PULocationID", "day_index", "hour"], "speed_mph", {"median_mph": 0.5}, "trips")
+
+
+def pickup_waits(trips: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of the minutes from request to pickup, per zone and hour.
+
+    Pickups before their request are clock faults and left out.
+    """
+    waited = trips.where("PULocationID IS NOT NULL AND pickup_datetime >= request_datetime").withColumn(
+        "_wait", F.col("pickup_datetime") - F.col("request_datetime")
+    )
+    seconds = F.expr(
+        "extract(DAY FROM _wait) * 86400 + extract(HOUR FROM _wait) * 3600"
+        " + extract(MINUTE FROM _wait) * 60 + extract(SECOND FROM _wait)"
+    )
+    waits = waited.select(
+        "PULocationID", hour_of_day("request_datetime").cast("int").alias("hour"), (seconds.cast("double") / 60).alias("wait")
+    )
+    return group_quantiles(waits, ["PULocationID", "hour"], "wait", {"wait_p50": 0.5, "wait_p90": 0.9}, "trips")

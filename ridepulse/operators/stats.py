@@ -51,6 +51,29 @@ def summary(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str =
     )
 
 
+def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], rows_name: str) -> DataFrame:
+    """Exact quantiles of ``value`` per group, one column per entry of ``probs``, and the group's rows.
+
+    Linear interpolation at position p(n - 1).  Equal values are counted first and ranked by a
+    running sum over the sorted rest, which spills to disk, so a group of any size fits a task.
+    Rows without a value must be left out before.
+    """
+    group = Window.partitionBy(*keys)
+    ranked = (
+        df.groupBy(*keys, value)
+        .agg(F.count(F.lit(1)).alias("_c"))
+        .withColumn("_upto", F.sum("_c").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_n", F.sum("_c").over(group))
+    )
+
+    def quantile(p: float) -> Column:
+        at = F.lit(float(p)) * (F.col("_n") - 1)
+        low, high = (F.min(F.when(F.col("_upto") > rank, F.col(value))) for rank in (F.floor(at), F.ceil(at)))
+        return low + F.max(at - F.floor(at)) * (high - low)
+
+    return ranked.groupBy(*keys).agg(F.max("_n").alias(rows_name), *[quantile(p).alias(name) for name, p in probs.items()])
+
+
 def exact_quantiles(
     df: DataFrame,
     series: Mapping[tuple[str, ...], tuple[Column, Column | None]],

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridepulse.functions import hour_start, month_start, ntz
+from ridepulse.functions import day_index, hour_of_day, hour_start, missing_as_null, month_start, ntz
 from ridepulse.operators.writes import merge_partitions
 from ridepulse.sources.weather import WEATHER_KEY, WEATHER_MEASURES
 
@@ -77,3 +77,22 @@ def borough_hourly_weather_demand(
             *WEATHER_MEASURES,
         )
     )
+
+
+def wet_hour_change(hourly: DataFrame) -> DataFrame:
+    """Mean trips in wet and dry hours per station, weekday and hour, and the relative change.
+
+    ``hourly`` comes from :func:`borough_hourly_weather_demand`.  Hours with an unknown
+    amount of rain count on neither side; every weekday and hour keeps its row.
+    """
+    rain, trips = missing_as_null("precipitation_mm"), F.col("trips")
+    means = hourly.groupBy(
+        "station_id", "area", day_index("hour_start").cast("int").alias("day_index"), hour_of_day("hour_start").cast("int").alias("hour")
+    ).agg(
+        F.count(F.when(rain > 0, 1)).alias("wet_hours"),
+        F.count(F.when(rain <= 0, 1)).alias("dry_hours"),
+        F.avg(F.when(rain > 0, trips)).alias("wet_mean"),
+        F.avg(F.when(rain <= 0, trips)).alias("dry_mean"),
+    )
+    dry = F.col("dry_mean")
+    return means.withColumn("change", F.when(dry != 0, (F.col("wet_mean") - dry) / dry))

@@ -152,3 +152,13 @@ def zone_share_shift(spark: SparkSession, base_dir: str) -> DataFrame:
         (PERIOD_START, dt.datetime(2024, 2, 1)),
         (dt.datetime(2024, 2, 1), PERIOD_END),
     )
+
+
+def zone_hourly_speed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median speed per pickup zone and hour of the week, for congestion maps."""
+    return flows.zone_speeds(load_trips(spark, base_dir))
+
+
+def pickup_wait_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long riders wait for their car in each zone and hour of day."""
+    return flows.pickup_waits(load_trips(spark, base_dir))

@@ -265,3 +265,20 @@ shares AS (
     FROM counts
 )
 SELECT *, second_share - first_share AS share_change FROM shares"""
+
+ZONE_HOURLY_SPEED_SQL = f"""WITH {TRIPS_CTE}
+SELECT PULocationID, (isodow(request_datetime) - 1)::INT AS day_index, hour(request_datetime)::INT AS hour,
+       COUNT(*) AS trips, quantile_cont(trip_miles * 3600 / trip_time, 0.5) AS median_mph
+FROM trips
+WHERE trip_miles < 50 AND trip_time > 0 AND trip_time < 10860 AND base_passenger_fare > 0 AND base_passenger_fare < 150
+  AND PULocationID IS NOT NULL AND request_datetime IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+PICKUP_WAIT_PROFILE_SQL = f"""WITH {TRIPS_CTE},
+waits AS (
+    SELECT PULocationID, hour(request_datetime)::INT AS hour,
+           (epoch_us(pickup_datetime) - epoch_us(request_datetime)) / 60e6 AS wait
+    FROM trips WHERE PULocationID IS NOT NULL AND pickup_datetime >= request_datetime
+)
+SELECT PULocationID, hour, COUNT(*) AS trips, quantile_cont(wait, 0.5) AS wait_p50, quantile_cont(wait, 0.9) AS wait_p90
+FROM waits GROUP BY 1, 2"""

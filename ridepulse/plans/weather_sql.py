@@ -42,3 +42,13 @@ SELECT p.PULocationID, p.hour_start, p.trips, CAST(hour(p.hour_start) AS INTEGER
        k.observed_at, k.temperature_c, k.precipitation_mm, k.snowfall_cm, k.wind_speed_kmh
 FROM past p LEFT JOIN boroughs b ON b.LocationID = p.PULocationID
 LEFT JOIN known k ON k.hour_start = p.hour_start AND k.area_key = lower(trim(b.Borough))"""
+
+BOROUGH_WEATHER_ELASTICITY_SQL = f"""WITH hourly AS ({BOROUGH_HOURLY_WEATHER_DEMAND_SQL}),
+known AS (SELECT *, CASE WHEN precipitation_mm::VARCHAR <> 'nan' THEN precipitation_mm > 0 END AS wet FROM hourly),
+means AS (
+    SELECT station_id, area, (isodow(hour_start) - 1)::INT AS day_index, hour(hour_start)::INT AS hour,
+           COUNT(*) FILTER (wet) AS wet_hours, COUNT(*) FILTER (NOT wet) AS dry_hours,
+           AVG(trips) FILTER (wet) AS wet_mean, AVG(trips) FILTER (NOT wet) AS dry_mean
+    FROM known GROUP BY 1, 2, 3, 4
+)
+SELECT *, CASE WHEN dry_mean <> 0 THEN (wet_mean - dry_mean) / dry_mean END AS change FROM means"""

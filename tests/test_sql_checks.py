@@ -7,6 +7,8 @@ import pytest
 from ridepulse.plans import (
     analysis,
     analysis_sql,
+    demand,
+    demand_sql,
     distributions,
     distributions_sql,
     fleet,
@@ -47,6 +49,9 @@ CASES = [
     (distributions.zone_density, distributions_sql.ZONE_DENSITY_SQL),
     (weather.borough_hourly_weather_demand, weather_sql.BOROUGH_HOURLY_WEATHER_DEMAND_SQL),
     (weather.demand_feature_build, weather_sql.DEMAND_FEATURE_BUILD_SQL),
+    (weather.borough_weather_elasticity, weather_sql.BOROUGH_WEATHER_ELASTICITY_SQL),
+    (demand.zone_hourly_speed, demand_sql.ZONE_HOURLY_SPEED_SQL),
+    (demand.pickup_wait_profile, demand_sql.PICKUP_WAIT_PROFILE_SQL),
     (fleet.trips_under_way, fleet_sql.TRIPS_UNDER_WAY_SQL),
     (fleet.zone_vehicle_balance, fleet_sql.ZONE_VEHICLE_BALANCE_SQL),
     (analysis.zone_demand_anomalies, analysis_sql.ZONE_DEMAND_ANOMALIES_SQL),
