@@ -51,17 +51,19 @@ def summary(df: DataFrame, value: str, by: Sequence[str] = (), count_name: str =
     )
 
 
-def group_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], rows_name: str) -> DataFrame:
+def group_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], rows_name: str, weight: str = "1"
+) -> DataFrame:
     """Exact quantiles of ``value`` per group, one column per entry of ``probs``, and the group's rows.
 
     Linear interpolation at position p(n - 1).  Equal values are counted first and ranked by a
     running sum over the sorted rest, which spills to disk, so a group of any size fits a task.
-    Rows without a value must be left out before.
+    Rows without a value must be left out before.  A row stands for ``weight`` equal ones.
     """
     group = Window.partitionBy(*keys)
     ranked = (
         df.groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(F.sum(F.expr(weight)).cast("bigint").alias("_c"))
         .withColumn("_upto", F.sum("_c").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("_n", F.sum("_c").over(group))
     )

@@ -15,9 +15,10 @@ from ridepulse.functions import month_start
 from ridepulse.operators import demand as D
 from ridepulse.operators import distributions as H
 from ridepulse.operators.cleaning import DEFAULT_RULES, CleaningRules, clean
+from ridepulse.operators.cube import demand_cube
 from ridepulse.operators.enrich import ENRICHED_COLUMNS, enrich_trips
 from ridepulse.operators.validation import split_valid_trips
-from ridepulse.operators.writes import read_table, replace_table, write_table
+from ridepulse.operators.writes import read_table, replace_table, write_and_read, write_table
 from ridepulse.plans.common import PERIOD_END, PERIOD_START, load_trips, load_zones
 from ridepulse.plans.stats import daily_summary_run as _daily_summary
 from ridepulse.sources import TRIP_FILES, read_trip_file, run_folder, table_path
@@ -173,6 +174,12 @@ def outlier_cleaning_run(spark: SparkSession, base_dir: str, rules: CleaningRule
     return clean_trip_tables(enriched, "judged_trips", folder, rules)
 
 
+def dashboard_demand_cube(spark: SparkSession, base_dir: str, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The table that answers every filter by month, day type, hour and borough, written and read back."""
+    cleaned = clean(enrich_trips(load_trips(spark, base_dir), load_zones(spark, base_dir)), rules)
+    return write_and_read(demand_cube(cleaned), run_folder(spark, "dashboard_demand_cube") + "/cube")
+
+
 def trip_validation_run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records with missing, impossible or contradictory values set aside and counted per file and rule."""
     trips = load_trips(spark, base_dir, source_column="source_file")

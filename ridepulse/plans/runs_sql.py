@@ -22,6 +22,15 @@ SELECT * FROM enriched
 WHERE trip_miles < 50 AND NOT (CAST(trip_miles AS VARCHAR) ILIKE '%nan') AND trip_duration <= 180
   AND base_passenger_fare > 0 AND base_passenger_fare < 150 AND NOT (CAST(base_passenger_fare AS VARCHAR) ILIKE '%nan')"""
 
+DASHBOARD_DEMAND_CUBE_SQL = f"""WITH cleaned AS (
+    SELECT *, CAST(date_trunc('month', date) AS DATE) AS month_start FROM ({OUTLIER_CLEANING_RUN_SQL})
+)
+SELECT month_start, weekend, hour, Borough, COUNT(*) AS trips, quantile_cont(trip_miles, 0.5) AS median_miles,
+       quantile_cont(trip_duration::DOUBLE, 0.5) AS median_minutes, quantile_cont(base_passenger_fare, 0.5) AS median_fare
+FROM cleaned GROUP BY CUBE (month_start, weekend, hour, Borough)
+HAVING (GROUPING(month_start) = 1 OR month_start IS NOT NULL) AND (GROUPING(hour) = 1 OR hour IS NOT NULL)
+   AND (GROUPING(Borough) = 1 OR Borough IS NOT NULL)"""
+
 SELECT_FEATURES_SQL = f"""SELECT day_of_week, trip_miles, trip_duration, base_passenger_fare, Zone
 FROM ({OUTLIER_CLEANING_RUN_SQL})"""
 

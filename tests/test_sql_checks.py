@@ -59,6 +59,7 @@ CASES = [
     (analysis.forecast_backtest, analysis_sql.FORECAST_BACKTEST_SQL),
     (analysis.demand_feature_correlation, analysis_sql.DEMAND_FEATURE_CORRELATION_SQL),
     (runs.select_features, runs_sql.SELECT_FEATURES_SQL),
+    (runs.dashboard_demand_cube, runs_sql.DASHBOARD_DEMAND_CUBE_SQL),
     (runs.trip_validation_run, runs_sql.TRIP_VALIDATION_RUN_SQL),
     (runs.trip_enrichment, runs_sql.TRIP_ENRICHMENT_SQL),
     (runs.outlier_cleaning_run, runs_sql.OUTLIER_CLEANING_RUN_SQL),
