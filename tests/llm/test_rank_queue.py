@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 import pytest
 import tiktoken
@@ -49,6 +50,15 @@ def test_lowest_rank_first_even_if_it_appears_late():
     assert queue.encode(word) == own.encode_ordinary(word.decode()) == queue.encode(word)
 
 
+def test_queue_grows_with_the_word_not_with_the_vocabulary():
+    ranks = Ranks({b"a": 0, b"b": 1, b"ab": 3_000_000})
+    tracemalloc.start()
+    assert RankQueue(ranks).encode(b"abba") == [3_000_000, 1, 0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100_000
+
+
 def test_existing_columns_and_empty_lists(spark, ranks):
     docs = spark.createDataFrame([("x", 1, "a b")], "ids string, decoded int, text string")
     tokens = with_rank_tokens(docs, ranks)
