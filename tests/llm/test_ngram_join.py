@@ -72,6 +72,20 @@ def test_groups_dealt_into_blocks_lose_no_link(spark, monkeypatch):
     assert {r[0]: tuple(r)[1:] for r in similar_documents(docs, 3, 90).collect()} == expected(rows, 3, 90)
 
 
+def test_short_quotes_do_not_chain_documents_into_a_group(spark, monkeypatch):
+    rng = random.Random(4)
+    texts = [[f"w{rng.randrange(10**9)}" for _ in range(200)] for _ in range(40)]
+    for one, other in zip(texts, texts[1:]):
+        other[:8] = one[-8:]
+    texts.append([*texts[7][:100], "changed", *texts[7][101:]])
+    found, components = [], ngram_join.components
+    monkeypatch.setattr(ngram_join, "components", lambda links: found.append(components(links)) or found[-1])
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    joined = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in joined} == {**{i: i for i in range(40)}, 40: 7}
+    assert {r.node for r in found[0].collect()} == {7, 40}
+
+
 def test_linked_sets_share_a_part():
     rng = np.random.default_rng(1)
     for n in [*range(1, 60), 200, 1000]:
